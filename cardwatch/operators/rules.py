@@ -25,13 +25,16 @@ from cardwatch.schemas import TS
 
 HIT_COLUMNS = ["batch_date", "trans_id", "event_dt", "client"]
 _MICROS_PER_MINUTE = 60_000_000
-_EPOCH = F.lit("1970-01-01 00:00:00").cast(TS)
 
 
 def _micros(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast(TS)
+
+
 def _after_day_start(ts: Column, day: Column) -> Column:
     """``ts`` is later than midnight at the start of ``day``."""
     return ts > day.cast(TS)
@@ -70,7 +73,7 @@ def _bucketed(rows: DataFrame, limit_micros: int, bucket_micros: int | None) ->
     the limit is complete in the bucket of its first row.
     """
     width = max(bucket_micros or 2 * limit_micros, limit_micros)
-    t = _micros(_EPOCH, F.col("date"))
+    t = _micros(_epoch(), F.col("date"))
     rows = rows.withColumn("_part", F.floor(t / F.lit(width))).withColumn(
         "_offset", t - F.col("_part") * F.lit(width)
     )
@@ -80,7 +83,7 @@ def _bucketed(rows: DataFrame, limit_micros: int, bucket_micros: int | None) ->
 
 def _account_order() -> Window:
     return Window.partitionBy("batch_date", "account", "_part").orderBy(
-        "date", "trans_id", F.col("amount").desc(), "_own", "city", "client", "oper_result"
+        "date", "trans_id", F.col("amount").desc(), "city", "client", "oper_result"
     )
 
 
