@@ -18,6 +18,7 @@ from cardwatch.operators import blacklist as bl
 from cardwatch.operators import history, quality, rules, scd
 from cardwatch.operators.latest import latest_rows
 from cardwatch.plans import analytics
+from cardwatch.plans.warehouse import LoadOptions, Warehouse, scratch_root
 from cardwatch.schemas import (
     ACCOUNTS,
     CARDS,
@@ -433,3 +434,51 @@ def terminal_attribute_changes(spark: SparkSession, tables: str) -> DataFrame:
 def client_attribute_changes(spark: SparkSession, tables: str) -> DataFrame:
     return history.client_changes(latest_clients(spark, tables), CLIENTS)
 
+
+
+# Warehouse loads
+
+
+def seeded_warehouse(spark: SparkSession, tables: str, root: str | None = None) -> Warehouse:
+    """A warehouse holding the stored tables as they were before the first day."""
+    wh = Warehouse(spark, root or scratch_root(spark))
+    states = {e.name: state(spark, tables, e) for e in (TERMINALS, CARDS, ACCOUNTS, CLIENTS, TRANSACTIONS)}
+    wh.seed(states, history_report(spark, tables))
+    return wh
+
+
+def daily_load(spark: SparkSession, tables: str, batch: str = FIRST_DAY, root: str | None = None) -> DataFrame:
+    """Loads every day before ``batch`` and then ``batch`` itself into a new
+    warehouse; returns the rows ``batch`` appended to the report."""
+    wh = seeded_warehouse(spark, tables, root)
+    ext, blk = extract(spark, tables), blacklist_extract(spark, tables)
+    wh.load_all(ext, blk, _before(spark, tables, batch))
+    return wh.daily_load(batch, ext, blk)
+
+
+def replay_all_batches(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Loads every day in date order into a new warehouse; returns the report."""
+    wh = seeded_warehouse(spark, tables, root)
+    ext, blk = extract(spark, tables), blacklist_extract(spark, tables)
+    return wh.load_all(ext, blk, analytics.batch_schedule(ext))
+
+
+def stream_replay(spark: SparkSession, tables: str, root: str | None = None, files_per_trigger: int = 2) -> DataFrame:
+    """Stages both extracts per day, then loads them through the file stream
+    into a new warehouse; returns the whole report once the stream drained."""
+    from cardwatch.streaming import loader
+
+    wh = seeded_warehouse(spark, tables, root)
+    staged = f"{wh.root}/staged"
+    loader.stage(extract(spark, tables), blacklist_extract(spark, tables), staged, files_per_day=3)
+    return loader.stream_daily_loads(spark, staged, wh, files_per_trigger=files_per_trigger)
+
+
+def stream_rule_hits(spark: SparkSession, tables: str, root: str | None = None, files_per_trigger: int = 2) -> DataFrame:
+    """Runs the report rules on each finished day of the operation stream."""
+    from cardwatch.streaming import loader
+
+    work = root or scratch_root(spark, "stream-hits")
+    staged = f"{work}/staged"
+    loader.stage(extract(spark, tables), None, staged, files_per_day=3)
+    return loader.stream_rule_hits(spark, staged, work, files_per_trigger)

@@ -223,3 +223,53 @@ def changes(
     day = _as_date(batch)
     log = change_log(fold_batches(state, extract, entity, [*history, day], opts), entity)
     return log.where(F.col("batch_date") == F.lit(day)).select(*entity.columns, "change")
+
+
+def merge_day(
+    state: DataFrame | None,
+    extract: DataFrame,
+    entity: Entity,
+    batch: str | dt.date,
+    opts: MergeOptions = MergeOptions(),
+) -> DataFrame:
+    """The stored table after one daily batch, as one full outer join.
+
+    This is the daily load's merge: the batch's latest row per key (with
+    presence) joined to the stored table on the key, and every output column
+    a plain ``CASE`` over the two sides, so the whole merge stays inside
+    whole-stage code generation. It gives the same table as ``merge`` over a
+    one-day schedule.
+    """
+    day = _as_date(batch)
+    ev = batch_events(extract.where(F.col("batch_date") == F.lit(day)), entity).drop("batch_date")
+    ev = ev.withColumn("_present", F.lit(True))
+    if state is None:
+        stored = extract.sparkSession.createDataFrame([], entity.schema)
+    else:
+        stored = state.select(*entity.table_columns)
+    stored = stored.withColumn("_stored", F.lit(True))
+    j = ev.join(stored, entity.key, "full_outer")
+    run_ts = at_hour(F.lit(day), opts.run_hour)
+    exists = F.coalesce(F.col("_stored"), F.lit(False))
+    present = F.coalesce(F.col("_present"), F.lit(False))
+    has_cand = present & F.col("c").isNotNull()
+    differs = null_safe_differs if opts.null_safe else plain_differs
+    changed = reduce(lambda p, q: p | q, [differs(F.col("c")[a], F.col(a)) for a in entity.attr_names])
+    ins = has_cand & ~exists
+    upd = has_cand & exists & ((F.col("deleted_flg") == 1) | changed)
+    dele = ~present & exists & F.lit(opts.delete_missing)
+    if not opts.restamp:
+        dele = dele & (F.col("deleted_flg") == 0)
+    j = j.withColumns({"_ins": ins, "_upd": upd, "_dele": dele})
+    take = F.col("_ins") | F.col("_upd")
+    cols = [F.col(entity.key)]
+    cols += [F.when(take, F.col("c")[a]).otherwise(F.col(a)).alias(a) for a in entity.attr_names]
+    cols += [
+        F.when(F.col("_ins"), run_ts).otherwise(F.col("create_dt")).alias("create_dt"),
+        F.when(F.col("_ins"), F.lit(None).cast(TS))
+        .when(F.col("_upd") | F.col("_dele"), run_ts)
+        .otherwise(F.col("update_dt"))
+        .alias("update_dt"),
+        F.when(take, F.lit(0)).when(F.col("_dele"), F.lit(1)).otherwise(F.col("deleted_flg")).alias("deleted_flg"),
+    ]
+    return j.where(exists | F.col("_ins")).select(*cols)
