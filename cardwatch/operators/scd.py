@@ -68,17 +68,17 @@ def _state_type(entity: Entity) -> T.StructType:
     return T.StructType(fields)
 
 
-def _log_type(entity: Entity) -> T.StructType:
+def _log_type(entity: Entity, full: bool = True) -> T.StructType:
     head = [
         T.StructField("batch_date", T.DateType()),
         T.StructField("change", STR),
         T.StructField("prev_deleted", INT),
         T.StructField("prev_create_dt", TS),
     ]
-    return T.StructType(head + list(_state_type(entity).fields)[1:])
+    return T.StructType(head + (list(_state_type(entity).fields)[1:] if full else []))
 
 
-def _step(entity: Entity, opts: MergeOptions, with_log: bool, acc: Column, x: Column) -> Column:
+def _step(entity: Entity, opts: MergeOptions, with_log: bool | str, acc: Column, x: Column) -> Column:
     """Applies one batch (``x.b``, its event ``x.ev``) to one key's state.
 
     Spark does not share subexpressions inside lambdas, so the decision is
@@ -116,15 +116,18 @@ def _step(entity: Entity, opts: MergeOptions, with_log: bool, acc: Column, x: Co
         if not with_log:
             return F.struct(new_state.alias("s"), acc["log"].alias("log"))
         change = F.when(f["ins"], "insert").when(f["upd"], "update").when(f["dele"], "delete")
+        written = [
+            *[new_state[a].alias(a) for a in entity.attr_names],
+            new_state["create_dt"].alias("create_dt"),
+            new_state["update_dt"].alias("update_dt"),
+            new_state["deleted_flg"].alias("deleted_flg"),
+        ]
         entry = F.struct(
             x["b"].alias("batch_date"),
             change.alias("change"),
             s["deleted_flg"].alias("prev_deleted"),
             s["create_dt"].alias("prev_create_dt"),
-            *[new_state[a].alias(a) for a in entity.attr_names],
-            new_state["create_dt"].alias("create_dt"),
-            new_state["update_dt"].alias("update_dt"),
-            new_state["deleted_flg"].alias("deleted_flg"),
+            *(written if with_log != "classes" else []),
         )
         log = F.when(take | f["dele"], F.concat(acc["log"], F.array(entry))).otherwise(acc["log"])
         return F.struct(new_state.alias("s"), log.alias("log"))
@@ -138,13 +141,15 @@ def fold_batches(
     entity: Entity,
     batches: Sequence[str | dt.date],
     opts: MergeOptions = MergeOptions(),
-    with_log: bool = True,
+    with_log: bool | str = True,
 ) -> DataFrame:
     """Applies ``batches`` of ``extract``, in the given order, to ``state``.
 
     ``state`` is the stored table (key, attributes, create_dt, update_dt,
     deleted_flg), or None for an empty table. Returns one row per key with
-    ``_r.s``, the final state, and ``_r.log``, every change made on the way.
+    ``_r.s``, the final state, and ``_r.log``, every change made on the way
+    (with the row written, or only the change class when ``with_log`` is
+    ``"classes"``; no log when it is False).
     The schedule is a short list of days known to the caller, so it is
     written into the plan as a literal array.
     """
@@ -168,12 +173,16 @@ def fold_batches(
     )
     init = F.struct(
         init_state.alias("s"),
-        F.array().cast(T.ArrayType(_log_type(entity))).alias("log"),
+        F.array().cast(T.ArrayType(_log_type(entity, with_log != "classes"))).alias("log"),
     )
     schedule = F.array(*[F.lit(d) for d in days])
     aligned = F.transform(schedule, lambda d: F.struct(d.alias("b"), F.try_element_at(F.col("_events"), d).alias("ev")))
     folded = F.aggregate(aligned, init, lambda acc, x: _step(entity, opts, with_log, acc, x))
-    return joined.select(entity.key, folded.alias("_r"))
+    # The fold is emitted through a one-row generator: filters on its result
+    # then stay above it instead of being pushed down with the whole fold
+    # expression substituted, which would evaluate the fold twice.
+    row = F.struct(F.col(entity.key).alias(entity.key), folded.alias("_r"))
+    return joined.select(F.inline(F.array(row)))
 
 
 def final_table(folded: DataFrame, entity: Entity) -> DataFrame:
@@ -185,14 +194,10 @@ def final_table(folded: DataFrame, entity: Entity) -> DataFrame:
 
 def change_log(folded: DataFrame, entity: Entity) -> DataFrame:
     """Every change of the fold: key, batch_date, change, the state before
-    (``prev_deleted``, ``prev_create_dt``) and the row written."""
+    (``prev_deleted``, ``prev_create_dt``) and, for a full log, the row written."""
+    fields = folded.schema["_r"].dataType["log"].dataType.elementType.fieldNames()
     return folded.select(entity.key, F.explode("_r.log").alias("e")).select(
-        entity.key,
-        "e.batch_date",
-        "e.change",
-        "e.prev_deleted",
-        "e.prev_create_dt",
-        *[F.col("e")[c].alias(c) for c in entity.table_columns[1:]],
+        entity.key, *[F.col("e")[c].alias(c) for c in fields]
     )
 
 

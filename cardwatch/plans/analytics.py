@@ -99,7 +99,7 @@ def change_counts(
     spark = extract.sparkSession
     counts = None
     for e in ENTITIES:
-        log = scd.change_log(scd.fold_batches(states.get(e.name), extract, e, batches), e)
+        log = scd.change_log(scd.fold_batches(states.get(e.name), extract, e, batches, with_log="classes"), e)
         c = log.groupBy("batch_date", "change").agg(F.count(F.lit(1)).alias("n")).withColumn("entity", F.lit(e.name))
         counts = c if counts is None else counts.unionByName(c)
     grid = spark.createDataFrame(
