@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwatch.functions import token_date
 from cardwatch.schemas import (
@@ -67,11 +68,11 @@ def write_staged(rows: DataFrame, path: str) -> None:
 
 def read_staged_transactions(spark: SparkSession, path: str) -> DataFrame:
     """Reads staged operation rows (see ``write_staged``) with the fixed schema."""
-    schema = TRANSACTION_EXTRACT_SCHEMA.add("batch_date", "date")
+    schema = T.StructType([*TRANSACTION_EXTRACT_SCHEMA.fields, T.StructField("batch_date", T.DateType())])
     return spark.read.schema(schema).parquet(path)
 
 
 def read_staged_blacklist(spark: SparkSession, path: str) -> DataFrame:
     """Reads staged blacklist rows with the fixed schema."""
-    schema = BLACKLIST_EXTRACT_SCHEMA.add("batch_date", "date")
+    schema = T.StructType([*BLACKLIST_EXTRACT_SCHEMA.fields, T.StructField("batch_date", T.DateType())])
     return spark.read.schema(schema).parquet(path)
