@@ -68,17 +68,20 @@ def lapsed_contract(extract: DataFrame, through_day: bool = False) -> DataFrame:
 def _bucketed(rows: DataFrame, limit_micros: int, bucket_micros: int | None) -> DataFrame:
     """Adds ``_part``, the time bucket a row belongs to, and ``_own``.
 
-    Rows in the first ``limit_micros`` of a bucket are also copied, with
+    Rows in the first ``limit_micros`` of a bucket are also emitted, with
     ``_own`` false, into the previous bucket, so every window that fits in
-    the limit is complete in the bucket of its first row.
+    the limit is complete in the bucket of its first row. The copies come
+    from one ``explode`` over the row's buckets, so the extract is scanned
+    once.
     """
     width = max(bucket_micros or 2 * limit_micros, limit_micros)
     t = _micros(_epoch(), F.col("date"))
-    rows = rows.withColumn("_part", F.floor(t / F.lit(width))).withColumn(
-        "_offset", t - F.col("_part") * F.lit(width)
-    )
-    spill = rows.where(F.col("_offset") < F.lit(limit_micros)).withColumn("_part", F.col("_part") - 1)
-    return rows.withColumn("_own", F.lit(True)).unionByName(spill.withColumn("_own", F.lit(False)))
+    part = F.floor(t / F.lit(width))
+    home = F.struct(part.alias("_part"), F.lit(True).alias("_own"))
+    spill = F.struct((part - 1).alias("_part"), F.lit(False).alias("_own"))
+    early = (t - part * F.lit(width)) < F.lit(limit_micros)
+    targets = F.when(early, F.array(home, spill)).otherwise(F.array(home))
+    return rows.withColumn("_b", F.explode(targets)).select("*", "_b._part", "_b._own").drop("_b")
 
 
 def _account_order() -> Window:
@@ -232,21 +235,26 @@ def fraud_hits(
 ) -> DataFrame:
     """Raw hits of the report rules tagged with their fraud type id.
 
-    One row per distinct (batch_date, event_dt, client, rule). When
-    ``blacklist`` is given, blocked-passport hits are added as rule 1.
+    One row per distinct (batch_date, event_dt, client, rule). Rules 1 and 2
+    are row filters and run in one pass that tags each row with the rules it
+    breaks. When ``blacklist`` is given, blocked-passport hits are added as
+    rule 1.
     """
+    ok = extract.where(is_success() & F.col("date").isNotNull())
+    tags = F.array_compact(F.array(
+        F.when(F.col("passport_valid_to").isNotNull() & _after_day_start(F.col("date"), F.col("passport_valid_to")), F.lit(1)),
+        F.when(F.col("account_valid_to").isNotNull() & _after_day_start(F.col("date"), F.col("account_valid_to")), F.lit(2)),
+    ))
+    validity = ok.select("batch_date", F.col("date").alias("event_dt"), "client", F.explode(tags).alias("rule"))
     parts = [
-        (expired_passport(extract), 1),
-        (lapsed_contract(extract), 2),
         (city_hop(extract, city_minutes), 3),
         (amount_probing(extract, probe_declines, probe_minutes), 4),
     ]
     if blacklist is not None:
         parts.append((blocked_passport(extract, blacklist), 1))
-    tagged = [df.select("batch_date", "event_dt", "client", F.lit(r).alias("rule")) for df, r in parts]
-    out = tagged[0]
-    for df in tagged[1:]:
-        out = out.unionByName(df)
+    out = validity
+    for df, r in parts:
+        out = out.unionByName(df.select("batch_date", "event_dt", "client", F.lit(r).alias("rule")))
     return out.distinct()
 
 

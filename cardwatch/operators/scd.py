@@ -225,27 +225,19 @@ def changes(
     One row per changed key: the key, its attributes (from the batch for an
     insert or update, from the stored row for a delete) and ``change``.
     """
-    day = _as_date(batch)
-    log = change_log(fold_batches(state, extract, entity, [*history, day], opts), entity)
-    return log.where(F.col("batch_date") == F.lit(day)).select(*entity.columns, "change")
+    target = merge(state, extract, entity, history, opts) if history else state
+    return changes_day(target, extract, entity, batch, opts)
 
 
-def merge_day(
+def _day_join(
     state: DataFrame | None,
     extract: DataFrame,
     entity: Entity,
-    batch: str | dt.date,
-    opts: MergeOptions = MergeOptions(),
+    day: dt.date,
+    opts: MergeOptions,
 ) -> DataFrame:
-    """The stored table after one daily batch, as one full outer join.
-
-    This is the daily load's merge: the batch's latest row per key (with
-    presence) joined to the stored table on the key, and every output column
-    a plain ``CASE`` over the two sides, so the whole merge stays inside
-    whole-stage code generation. It gives the same table as ``merge`` over a
-    one-day schedule.
-    """
-    day = _as_date(batch)
+    """The batch's latest rows joined to the stored table, with the change
+    decision of every key as ``_ins``, ``_upd`` and ``_dele``."""
     ev = batch_events(extract.where(F.col("batch_date") == F.lit(day)), entity).drop("batch_date")
     ev = ev.withColumn("_present", F.lit(True))
     if state is None:
@@ -254,7 +246,6 @@ def merge_day(
         stored = state.select(*entity.table_columns)
     stored = stored.withColumn("_stored", F.lit(True))
     j = ev.join(stored, entity.key, "full_outer")
-    run_ts = at_hour(F.lit(day), opts.run_hour)
     exists = F.coalesce(F.col("_stored"), F.lit(False))
     present = F.coalesce(F.col("_present"), F.lit(False))
     has_cand = present & F.col("c").isNotNull()
@@ -265,7 +256,27 @@ def merge_day(
     dele = ~present & exists & F.lit(opts.delete_missing)
     if not opts.restamp:
         dele = dele & (F.col("deleted_flg") == 0)
-    j = j.withColumns({"_ins": ins, "_upd": upd, "_dele": dele})
+    return j.withColumns({"_exists": exists, "_ins": ins, "_upd": upd, "_dele": dele})
+
+
+def merge_day(
+    state: DataFrame | None,
+    extract: DataFrame,
+    entity: Entity,
+    batch: str | dt.date,
+    opts: MergeOptions = MergeOptions(),
+) -> DataFrame:
+    """The stored table after one daily batch, as one full outer join.
+
+    This is the daily load's merge: the batch's latest row per key (with
+    presence) joined to the stored table on the key, and every output column
+    a plain ``CASE`` over the two sides, so the whole merge stays inside
+    whole-stage code generation. It gives the same table as ``merge`` over a
+    one-day schedule.
+    """
+    day = _as_date(batch)
+    j = _day_join(state, extract, entity, day, opts)
+    run_ts = at_hour(F.lit(day), opts.run_hour)
     take = F.col("_ins") | F.col("_upd")
     cols = [F.col(entity.key)]
     cols += [F.when(take, F.col("c")[a]).otherwise(F.col(a)).alias(a) for a in entity.attr_names]
@@ -277,4 +288,19 @@ def merge_day(
         .alias("update_dt"),
         F.when(take, F.lit(0)).when(F.col("_dele"), F.lit(1)).otherwise(F.col("deleted_flg")).alias("deleted_flg"),
     ]
-    return j.where(exists | F.col("_ins")).select(*cols)
+    return j.where(F.col("_exists") | F.col("_ins")).select(*cols)
+
+
+def changes_day(
+    target: DataFrame | None,
+    extract: DataFrame,
+    entity: Entity,
+    batch: str | dt.date,
+    opts: MergeOptions = MergeOptions(),
+) -> DataFrame:
+    """Change classes of one batch against the stored table ``target``."""
+    j = _day_join(target, extract, entity, _as_date(batch), opts)
+    change = F.when(F.col("_ins"), "insert").when(F.col("_upd"), "update").when(F.col("_dele"), "delete")
+    take = F.col("_ins") | F.col("_upd")
+    attrs = [F.when(take, F.col("c")[a]).otherwise(F.col(a)).alias(a) for a in entity.attr_names]
+    return j.where(change.isNotNull()).select(entity.key, *attrs, change.alias("change"))
