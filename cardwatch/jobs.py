@@ -463,22 +463,22 @@ def replay_all_batches(spark: SparkSession, tables: str, root: str | None = None
     return wh.load_all(ext, blk, analytics.batch_schedule(ext))
 
 
-def stream_replay(spark: SparkSession, tables: str, root: str | None = None, files_per_trigger: int = 2) -> DataFrame:
+def stream_replay(spark: SparkSession, tables: str, root: str | None = None, files_per_trigger: int = 3) -> DataFrame:
     """Stages both extracts per day, then loads them through the file stream
     into a new warehouse; returns the whole report once the stream drained."""
     from cardwatch.streaming import loader
 
     wh = seeded_warehouse(spark, tables, root)
     staged = f"{wh.root}/staged"
-    loader.stage(extract(spark, tables), blacklist_extract(spark, tables), staged, files_per_day=3)
+    loader.stage(extract(spark, tables), blacklist_extract(spark, tables), staged, files_per_day=2)
     return loader.stream_daily_loads(spark, staged, wh, files_per_trigger=files_per_trigger)
 
 
-def stream_rule_hits(spark: SparkSession, tables: str, root: str | None = None, files_per_trigger: int = 2) -> DataFrame:
+def stream_rule_hits(spark: SparkSession, tables: str, root: str | None = None, files_per_trigger: int = 3) -> DataFrame:
     """Runs the report rules on each finished day of the operation stream."""
     from cardwatch.streaming import loader
 
     work = root or scratch_root(spark, "stream-hits")
     staged = f"{work}/staged"
-    loader.stage(extract(spark, tables), None, staged, files_per_day=3)
+    loader.stage(extract(spark, tables), None, staged, files_per_day=2)
     return loader.stream_rule_hits(spark, staged, work, files_per_trigger)
