@@ -353,6 +353,25 @@ def report_counts_by_day(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def report_alert_latency(spark: SparkSession, tables: str) -> DataFrame:
+    """How long alerts wait to be reported, per fraud type, over the whole
+    report after all days: alerts, mean and longest wait in whole minutes
+    from the operation to the report run, and alerts reported a day or more
+    after the operation. Sizes the daily schedule against fraud exposure."""
+    rep = _final_report(spark, tables)
+    wait = F.floor(F.timestamp_diff("SECOND", F.col("event_dt"), F.col("report_dt")) / F.lit(60))
+    return (
+        rep.withColumn("_wait", wait)
+        .groupBy("event_type")
+        .agg(
+            F.count(F.lit(1)).alias("alerts"),
+            F.round(F.avg("_wait"), 1).alias("mean_wait_minutes"),
+            F.max("_wait").cast("long").alias("max_wait_minutes"),
+            F.count(F.when(F.col("_wait") >= 1440, True)).alias("late_alerts"),
+        )
+    )
+
+
 def report_scan(spark: SparkSession, tables: str) -> DataFrame:
     """The whole stored report, oldest report first."""
     return history_report(spark, tables).orderBy("report_dt", "event_dt")
