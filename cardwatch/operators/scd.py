@@ -12,10 +12,13 @@ Every daily batch is treated as a full snapshot of each entity:
 
 Whether a batch changes a key depends on the key's state after the earlier
 batches, so loading several batches is a fold over them. The fold runs per
-key as one ``aggregate`` expression over the key's events, at most one per
-batch, inside the JVM: the whole replay is two aggregations and one join,
-with no per-batch job, no growing lineage and no Python. A single daily
-merge is the same fold over a one-batch schedule.
+key as one ``aggregate`` expression inside the JVM, over the days on which
+the key was present (at most one event per day); the runs of days in
+between, on which it was absent, only soft-delete and are applied in closed
+form. A key seen on two days of a year-long schedule costs two steps, not
+365. The whole replay is two aggregations and one join, with no per-day
+job, no growing lineage and no Python. The daily load merges one day with a
+plain full outer join (``merge_day``), which gives the same table.
 """
 
 from __future__ import annotations
@@ -78,12 +81,15 @@ def _log_type(entity: Entity, full: bool = True) -> T.StructType:
     return T.StructType(head + (list(_state_type(entity).fields)[1:] if full else []))
 
 
-def _step(entity: Entity, opts: MergeOptions, with_log: bool | str, acc: Column, x: Column) -> Column:
+def _step(
+    entity: Entity, opts: MergeOptions, with_log: bool | str, acc: Column, x: Column, last: Column | None = None
+) -> Column:
     """Applies one batch (``x.b``, its event ``x.ev``) to one key's state.
 
     Spark does not share subexpressions inside lambdas, so the decision is
     computed once into a struct and bound with a one-element ``transform``
-    before the new state and log entry are built from it.
+    before the new state and log entry are built from it. ``last`` is kept in
+    the result as the index of the day applied.
     """
     s = acc["s"]
     ev = x["ev"]
@@ -113,8 +119,9 @@ def _step(entity: Entity, opts: MergeOptions, with_log: bool | str, acc: Column,
         )
         deleted = F.when(take, F.lit(0)).when(f["dele"], F.lit(1)).otherwise(s["deleted_flg"]).alias("deleted_flg")
         new_state = F.struct((s["exists"] | f["ins"]).alias("exists"), *attrs, create_dt, update_dt, deleted)
+        tail = [] if last is None else [last.alias("last")]
         if not with_log:
-            return F.struct(new_state.alias("s"), acc["log"].alias("log"))
+            return F.struct(new_state.alias("s"), acc["log"].alias("log"), *tail)
         change = F.when(f["ins"], "insert").when(f["upd"], "update").when(f["dele"], "delete")
         written = [
             *[new_state[a].alias(a) for a in entity.attr_names],
@@ -130,11 +137,69 @@ def _step(entity: Entity, opts: MergeOptions, with_log: bool | str, acc: Column,
             *(written if with_log != "classes" else []),
         )
         log = F.when(take | f["dele"], F.concat(acc["log"], F.array(entry))).otherwise(acc["log"])
-        return F.struct(new_state.alias("s"), log.alias("log"))
+        return F.struct(new_state.alias("s"), log.alias("log"), *tail)
 
     return F.element_at(F.transform(F.array(flags), build), 1)
 
 
+def _gap(
+    entity: Entity, opts: MergeOptions, with_log: bool | str, acc: Column, upto: Column, schedule: Column
+) -> Column:
+    """Applies the days after ``acc.last`` and before ``upto`` on which the
+    key was absent, all at once.
+
+    Absence only soft-deletes, so a run of absent days has a closed form: the
+    row is deleted with ``update_dt`` from the last day of the run (or the
+    first, when deleted keys are not re-stamped), and the log gets one delete
+    per day that changed the row.
+    """
+    s = acc["s"]
+    first = acc["last"] + 1
+    final = upto - 1
+    apply = (upto - acc["last"] > 1) & s["exists"] & F.lit(opts.delete_missing)
+    if not opts.restamp:
+        apply = apply & (s["deleted_flg"] == 0)
+    stamp_at = final if opts.restamp else first
+
+    def day(j: Column) -> Column:
+        return F.element_at(schedule, j + 1)
+
+    deleted = F.struct(
+        s["exists"].alias("exists"),
+        *[s[a].alias(a) for a in entity.attr_names],
+        s["create_dt"].alias("create_dt"),
+        at_hour(day(stamp_at), opts.run_hour).alias("update_dt"),
+        F.lit(1).alias("deleted_flg"),
+    )
+    new_state = F.when(apply, deleted).otherwise(s)
+    if not with_log:
+        return F.struct(new_state.alias("s"), acc["log"].alias("log"), acc["last"].alias("last"))
+
+    def entry(j: Column) -> Column:
+        written = [
+            *[s[a].alias(a) for a in entity.attr_names],
+            s["create_dt"].alias("create_dt"),
+            at_hour(day(j), opts.run_hour).alias("update_dt"),
+            F.lit(1).alias("deleted_flg"),
+        ]
+        return F.struct(
+            day(j).alias("batch_date"),
+            F.lit("delete").alias("change"),
+            F.when(j == first, s["deleted_flg"]).otherwise(F.lit(1)).alias("prev_deleted"),
+            s["create_dt"].alias("prev_create_dt"),
+            *(written if with_log != "classes" else []),
+        )
+
+    days = F.sequence(first, final if opts.restamp else first)
+    log = F.when(apply, F.concat(acc["log"], F.transform(days, entry))).otherwise(acc["log"])
+    return F.struct(new_state.alias("s"), log.alias("log"), acc["last"].alias("last"))
+
+
+def _bind(value: Column, fn) -> Column:
+    """``fn(value)`` with ``value`` evaluated once (lambdas share nothing)."""
+    return F.element_at(F.transform(F.array(value), fn), 1)
+
+
 def fold_batches(
     state: DataFrame | None,
     extract: DataFrame,
@@ -154,11 +219,13 @@ def fold_batches(
     written into the plan as a literal array.
     """
     days = [_as_date(b) for b in batches]
+    position = F.create_map(*[x for i, d in enumerate(days) for x in (F.lit(d), F.lit(i))])
     events = (
         batch_events(extract.where(F.col("batch_date").isin(days)), entity)
         .groupBy(entity.key)
-        .agg(F.map_from_entries(F.collect_list(F.struct("batch_date", F.struct("c")))).alias("_events"))
+        .agg(F.array_sort(F.collect_list(F.struct(F.element_at(position, F.col("batch_date")).alias("i"), "c"))).alias("_events"))
     )
+    event_type = events.schema["_events"].dataType
     stype = _state_type(entity)
     if state is None:
         joined = events.withColumn("_stored", F.lit(False))
@@ -174,10 +241,24 @@ def fold_batches(
     init = F.struct(
         init_state.alias("s"),
         F.array().cast(T.ArrayType(_log_type(entity, with_log != "classes"))).alias("log"),
+        F.lit(-1).alias("last"),
     )
     schedule = F.array(*[F.lit(d) for d in days])
-    aligned = F.transform(schedule, lambda d: F.struct(d.alias("b"), F.try_element_at(F.col("_events"), d).alias("ev")))
-    folded = F.aggregate(aligned, init, lambda acc, x: _step(entity, opts, with_log, acc, x))
+    present = F.coalesce(F.col("_events"), F.array().cast(event_type))
+
+    def merge_day_event(acc: Column, x: Column) -> Column:
+        today = F.struct(F.element_at(schedule, x["i"] + 1).alias("b"), F.struct(x["c"].alias("c")).alias("ev"))
+        return _bind(
+            _gap(entity, opts, with_log, acc, x["i"], schedule),
+            lambda a: _step(entity, opts, with_log, a, today, x["i"]),
+        )
+
+    folded = F.aggregate(
+        present,
+        init,
+        merge_day_event,
+        lambda acc: _gap(entity, opts, with_log, acc, F.lit(len(days)), schedule),
+    )
     # The fold is emitted through a one-row generator: filters on its result
     # then stay above it instead of being pushed down with the whole fold
     # expression substituted, which would evaluate the fold twice.

@@ -13,4 +13,4 @@ w AS (
          row_number() OVER (PARTITION BY client_id ORDER BY batch_date) AS rn
   FROM l
 )
-SELECT client_id, batch_date, list_filter([CASE WHEN last_name IS DISTINCT FROM p_last_name THEN 'last_name' END, CASE WHEN first_name IS DISTINCT FROM p_first_name THEN 'first_name' END, CASE WHEN patronymic IS DISTINCT FROM p_patronymic THEN 'patronymic' END, CASE WHEN date_of_birth IS DISTINCT FROM p_date_of_birth THEN 'date_of_birth' END, CASE WHEN passport_num IS DISTINCT FROM p_passport_num THEN 'passport_num' END, CASE WHEN passport_valid_to IS DISTINCT FROM p_passport_valid_to THEN 'passport_valid_to' END, CASE WHEN phone IS DISTINCT FROM p_phone THEN 'phone' END], x -> x IS NOT NULL) AS changed FROM w WHERE rn > 1 AND (last_name IS DISTINCT FROM p_last_name OR first_name IS DISTINCT FROM p_first_name OR patronymic IS DISTINCT FROM p_patronymic OR date_of_birth IS DISTINCT FROM p_date_of_birth OR passport_num IS DISTINCT FROM p_passport_num OR passport_valid_to IS DISTINCT FROM p_passport_valid_to OR phone IS DISTINCT FROM p_phone)
+SELECT client_id, batch_date, list_filter([CASE WHEN last_name IS DISTINCT FROM p_last_name THEN 'last_name' END, CASE WHEN first_name IS DISTINCT FROM p_first_name THEN 'first_name' END, CASE WHEN patronymic IS DISTINCT FROM p_patronymic THEN 'patronymic' END, CASE WHEN date_of_birth IS DISTINCT FROM p_date_of_birth THEN 'date_of_birth' END, CASE WHEN passport_num IS DISTINCT FROM p_passport_num THEN 'passport_num' END, CASE WHEN passport_valid_to IS DISTINCT FROM p_passport_valid_to THEN 'passport_valid_to' END, CASE WHEN phone IS DISTINCT FROM p_phone THEN 'phone' END], lambda x: x IS NOT NULL) AS changed FROM w WHERE rn > 1 AND (last_name IS DISTINCT FROM p_last_name OR first_name IS DISTINCT FROM p_first_name OR patronymic IS DISTINCT FROM p_patronymic OR date_of_birth IS DISTINCT FROM p_date_of_birth OR passport_num IS DISTINCT FROM p_passport_num OR passport_valid_to IS DISTINCT FROM p_passport_valid_to OR phone IS DISTINCT FROM p_phone)
