@@ -57,8 +57,13 @@ def all_alerts(
     ext = extract.where(F.col("batch_date").isin(days))
     bl = None if blacklist is None else blacklist.where(F.col("batch_date").isin(days))
     latest = rules.latest_hits(rules.fraud_hits(ext, bl)).where(F.col("client").isNotNull())
-    log = scd.change_log(scd.fold_batches(clients, ext, CLIENTS, days, opts), CLIENTS)
-    seen = report.clients_as_of(latest, report.client_versions(clients, log))
+    # The merge is independent per key, so only clients with a hit are
+    # folded: their extract rows and stored rows are picked by semi joins.
+    hit = latest.select(F.col("client").alias("_hit")).distinct()
+    ext_hit = ext.join(hit, ext["client"] == hit["_hit"], "left_semi")
+    stored = None if clients is None else clients.join(hit, clients["client_id"] == hit["_hit"], "left_semi")
+    log = scd.change_log(scd.fold_batches(stored, ext_hit, CLIENTS, days, opts), CLIENTS)
+    seen = report.clients_as_of(latest, report.client_versions(stored, log))
     return alert_columns(seen, opts.run_hour)
 
 
