@@ -149,6 +149,11 @@ class Warehouse:
         d = self.last_done() if day is None else day
         return self.spark.read.schema(entity.schema).parquet(self.snapshot_path(entity, d))
 
+    def view(self, entity: Entity, day: dt.date | None = None) -> DataFrame:
+        """The entity as analysts see it: every column but ``update_dt``,
+        soft-deleted rows included."""
+        return self.table(entity, day).drop("update_dt")
+
     def report_rows(self, days: Iterable[dt.date] | None = None) -> DataFrame:
         """The report: earlier runs' rows plus those of the given loaded days
         (default: every day in the ledger)."""
