@@ -27,6 +27,7 @@ from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -245,11 +246,17 @@ class Warehouse:
         self._done = None
         if d in self.done():
             return self.spark.createDataFrame([], REPORT_SCHEMA)
-        ext = extract.where(F.col("batch_date") == F.lit(d))
-        steps = [lambda e=e: self.write_entity(e, d, ext, opts) for e in ENTITIES]
-        steps.append(lambda: self.load_blacklist(d, blacklist, opts))
-        self._parallel(steps)
-        self.load_report(d, ext, blacklist, opts)
+        # One day's rows feed six readers; keep them for the length of the
+        # load. Lost blocks are recomputed from the source, so an executor
+        # loss costs a re-read, not the load.
+        ext = extract.where(F.col("batch_date") == F.lit(d)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            steps = [lambda e=e: self.write_entity(e, d, ext, opts) for e in ENTITIES]
+            steps.append(lambda: self.load_blacklist(d, blacklist, opts))
+            self._parallel(steps)
+            self.load_report(d, ext, blacklist, opts)
+        finally:
+            ext.unpersist()
         self.mark_done(d, opts)
         return self.spark.read.schema(REPORT_SCHEMA).parquet(self._path("report", f"batch_date={d.isoformat()}"))
 
