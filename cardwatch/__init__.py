@@ -1,0 +1 @@
+"""cardwatch: a PySpark warehouse of daily card-operation extracts and its fraud report."""

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from cardwatch.functions import is_declined, is_success
 from cardwatch.schemas import TS
 
-HIT_COLUMNS = ["batch_date", "trans_id", "event_dt", "client"]
 _MICROS_PER_MINUTE = 60_000_000
 
 

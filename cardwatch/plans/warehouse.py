@@ -83,6 +83,14 @@ def scratch_root(spark: SparkSession, name: str = "warehouse") -> str:
     return f"{base.rstrip('/')}/cardwatch-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
 class Warehouse:
     """The stored tables of one warehouse root and the days loaded into it."""
 
@@ -100,10 +108,11 @@ class Warehouse:
         return self._path(entity.name, "initial" if day is None else f"as_of={day.isoformat()}")
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+        return path_exists(self.spark, path)
+
+    def refresh(self) -> None:
+        """Forgets the cached ledger, so the next read sees other writers' days."""
+        self._done = None
 
     # state
 

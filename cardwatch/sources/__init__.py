@@ -1,0 +1 @@
+"""Readers of tables, extracts, workbooks and the landing folder."""

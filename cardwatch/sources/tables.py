@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cardwatch.functions import token_date
 from cardwatch.schemas import (
@@ -47,11 +46,6 @@ def typed_blacklist(raw: DataFrame) -> DataFrame:
     return raw.select(file_token_date("source_file", BLACKLIST_PREFIX).alias("batch_date"), *cols)
 
 
-def mismatched_batches(raw: DataFrame, prefix: str = TRANSACTIONS_PREFIX) -> DataFrame:
-    """Rows whose declared ``batch_date`` differs from their file's date token."""
-    return raw.where(~F.col("batch_date").eqNullSafe(file_token_date("source_file", prefix)))
-
-
 def write_staged(rows: DataFrame, path: str) -> None:
     """Writes typed extract rows partitioned by ``batch_date``.
 
@@ -64,15 +58,3 @@ def write_staged(rows: DataFrame, path: str) -> None:
         .partitionBy("batch_date")
         .parquet(path)
     )
-
-
-def read_staged_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Reads staged operation rows (see ``write_staged``) with the fixed schema."""
-    schema = T.StructType([*TRANSACTION_EXTRACT_SCHEMA.fields, T.StructField("batch_date", T.DateType())])
-    return spark.read.schema(schema).parquet(path)
-
-
-def read_staged_blacklist(spark: SparkSession, path: str) -> DataFrame:
-    """Reads staged blacklist rows with the fixed schema."""
-    schema = T.StructType([*BLACKLIST_EXTRACT_SCHEMA.fields, T.StructField("batch_date", T.DateType())])
-    return spark.read.schema(schema).parquet(path)

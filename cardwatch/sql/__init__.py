@@ -1,0 +1 @@
+"""DuckDB SQL stating what the jobs return."""

@@ -1,0 +1 @@
+"""The daily load and the fraud rules driven by file streams."""
