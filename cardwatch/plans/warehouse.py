@@ -126,15 +126,19 @@ class Warehouse:
         ``states`` maps entity names to stored tables (None or missing for an
         empty table); ``history`` is the report written by earlier runs.
         """
-        for e in ENTITIES:
+        def write_state(e: Entity) -> None:
             df = states.get(e.name)
             if df is None:
                 df = self.spark.createDataFrame([], e.schema)
             df.select(*[F.col(f.name).cast(f.dataType) for f in e.schema.fields]).write.mode(
                 "overwrite"
             ).parquet(self.snapshot_path(e, None))
-        rep = history if history is not None else self.spark.createDataFrame([], REPORT_SCHEMA)
-        rep.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(self._path("report", "initial"))
+
+        def write_report() -> None:
+            rep = history if history is not None else self.spark.createDataFrame([], REPORT_SCHEMA)
+            rep.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(self._path("report", "initial"))
+
+        self._parallel([*[lambda e=e: write_state(e) for e in ENTITIES], write_report])
 
     def done(self) -> list[dt.date]:
         """Days recorded as loaded, ascending (one small row per day).
