@@ -12,10 +12,11 @@ similarity of at least ``percent`` per cent. The join loses no link:
    similar sets share a shingle among their first few (the prefix). Classes
    with equal prefixes and sizes form a group; groups are paired through
    prefix shingles, then expanded, and members are compared in full.
-4. Pairs are taken in two rounds: first each member with its group's leader
-   and each leader with the smallest leader that shares a shingle, then every
-   pair whose members are not connected yet. So a large group of copies costs
-   about one comparison a member instead of one a pair.
+4. Pairs are taken in two rounds: first the members of each group with the
+   group's leader and with one leader per prefix shingle, the one with most
+   shingles in common with other sets; then every pair whose members are not
+   connected yet. So a large group of copies costs a few comparisons a member
+   instead of one a pair.
 """
 
 from __future__ import annotations
@@ -177,12 +178,14 @@ def _prefixes(tokens: DataFrame, percent: int) -> DataFrame:
 def _links(tokens: DataFrame, percent: int) -> DataFrame:
     """Links that connect the same documents as all similar pairs do."""
     prefixes = stored(_prefixes(tokens, percent), "prefixes")
-    groups = prefixes.groupBy("n", "prefix").agg(F.min("doc_id").alias("leader"))
-    members = prefixes.join(groups, ["n", "prefix"]).where("doc_id > leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
-    posted = groups.select("leader", F.explode("prefix").alias("token"))
-    first = posted.groupBy("token").agg(F.min("leader").alias("a"))
-    leaders = posted.join(first, "token").where("leader > a").select("a", F.col("leader").alias("b")).distinct()
-    near = stored(_verified(members.union(leaders), tokens, percent), "near")
+    fullest = F.max(F.struct("most", (-F.col("doc_id")).alias("id")))
+    groups = prefixes.groupBy("n", "prefix").agg(fullest.alias("top")).select("n", "prefix", "top.most", (-F.col("top.id")).alias("leader"))
+    posted = groups.select(F.col("leader").alias("doc_id"), "most", F.explode("prefix").alias("token"))
+    centers = posted.groupBy("token").agg(fullest.alias("top")).select("token", (-F.col("top.id")).alias("center"))
+    paired = posted.join(centers, "token").select(F.col("doc_id").alias("leader"), "center").union(groups.select("leader", F.col("leader").alias("center"))).distinct()
+    members = prefixes.select("doc_id", "n", "prefix").join(groups.drop("most"), ["n", "prefix"]).select("doc_id", "leader")
+    pairs = members.join(paired, "leader").where("center != doc_id").select(F.col("center").alias("a"), F.col("doc_id").alias("b")).distinct()
+    near = stored(_verified(pairs, tokens, percent), "near")
 
     known = components(near)
     labelled = prefixes.join(known, prefixes.doc_id == known.node, "left").select("doc_id", "n", "most", F.coalesce("component", "doc_id").alias("c"), F.explode("prefix").alias("token"))
