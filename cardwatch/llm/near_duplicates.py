@@ -33,6 +33,11 @@ from cardwatch.llm.components import components
 from cardwatch.llm.shingles import mix, shingle_sets
 from cardwatch.llm.tables import stored
 
+#: Words of a set's marks, of 64 bits each.
+MARKS = 16
+_MARKS = [f"m{i}" for i in range(MARKS)]
+_TOKENS = f"doc_id long, tokens array<long>, marks struct<{', '.join(f'{m}: long' for m in _MARKS)}>"
+
 #: Hashes that a task gathers before it packs them, and that a hash range holds.
 BLOCK = 1_000_000
 
@@ -59,19 +64,29 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n.astype(np.int64)), pa.array(np.ascontiguousarray(key).view(np.int64))], ["doc_id", "n_shingles", "set_key"])
 
 
+def _marks(s: np.ndarray) -> np.ndarray:
+    """Whether an even or odd number of the set's hashes falls on each bit.
+
+    Two sets differ by at least as many hashes as their marks by bits.
+    """
+    odd = np.bincount((s & np.uint64(64 * MARKS - 1)).astype(np.int64), minlength=64 * MARKS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _tokens(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         at = 0
         while at < batch.num_rows:
-            ids, sets, held = [], [], 0
+            sets, marks, held = [], [], 0
             for s in shingle_sets(batch.column(1).slice(at), width):
-                ids.append(at + len(sets))
                 sets.append(s.view(np.int64))
+                marks.append(_marks(s))
                 held += len(s)
                 if held > BLOCK:
                     break
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(sets)), pa.ListArray.from_arrays(offsets, np.concatenate(sets))], ["doc_id", "tokens"])
+            marked = pa.StructArray.from_arrays([pa.array(m) for m in np.array(marks).T], _MARKS)
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(sets)), pa.ListArray.from_arrays(offsets, np.concatenate(sets)), marked], ["doc_id", "tokens", "marks"])
             at += len(sets)
 
 
@@ -155,6 +170,13 @@ def _similar(n: Column, m: Column, common: Column, percent: int) -> Column:
     return common * 100 >= (n + m - common) * percent
 
 
+def _may_be_similar(percent: int) -> Column:
+    """Whether sizes and marks of the two sides of a join leave similarity possible."""
+    differ = sum((F.bit_count(F.col(f"marks.{m}").bitwiseXOR(F.col(f"marks2.{m}"))) for m in _MARKS), F.lit(0))
+    sizes = F.col("n") + F.col("n2")
+    return _similar(F.col("n"), F.col("n2"), F.least("most", "most2", "n", "n2"), percent) & (differ * (100 + percent) <= sizes * (100 - percent))
+
+
 def _verified(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets are similar."""
     left = tokens.select(F.col("doc_id").alias("a"), F.col("tokens").alias("s"))
@@ -188,12 +210,13 @@ def _links(tokens: DataFrame, percent: int) -> DataFrame:
     near = stored(_verified(pairs, tokens, percent), "near")
 
     known = components(near)
-    labelled = prefixes.join(known, prefixes.doc_id == known.node, "left").select("doc_id", "n", "most", F.coalesce("component", "doc_id").alias("c"), F.explode("prefix").alias("token"))
+    marked = prefixes.join(tokens.select("doc_id", "marks"), "doc_id")
+    labelled = marked.join(known, F.col("doc_id") == F.col("node"), "left").select("doc_id", "n", "most", "marks", F.coalesce("component", "doc_id").alias("c"), F.explode("prefix").alias("token"))
     labelled = stored(labelled, "postings")
     open_tokens = labelled.groupBy("token").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo < hi").select("token")
     posts = labelled.join(open_tokens, "token")
-    other = posts.select("token", *[F.col(c).alias(f"{c}2") for c in ("doc_id", "n", "most", "c")])
-    apart = posts.join(other, "token").where(F.col("c") < F.col("c2")).where(_similar(F.col("n"), F.col("n2"), F.least("most", "most2", "n", "n2"), percent))
+    other = posts.select("token", *[F.col(c).alias(f"{c}2") for c in ("doc_id", "n", "most", "marks", "c")])
+    apart = posts.join(other, "token").where(F.col("c") < F.col("c2")).where(_may_be_similar(percent))
     rest = apart.select(F.col("doc_id").alias("a"), F.col("doc_id2").alias("b")).distinct()
     return near.union(_verified(rest, tokens, percent))
 
@@ -219,7 +242,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
     wanted = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n_shingles") * percent / 100) / 5))
     in_play = classes.join(shared, "set_key").where(F.col("shared") >= wanted).select(F.col("first_id").alias("doc_id"))
     chosen = texts.join(in_play.hint("shuffle_hash"), "doc_id", "left_semi")
-    tokens = stored(chosen.mapInArrow(partial(_tokens, width=width), "doc_id long, tokens array<long>"), "tokens")
+    tokens = stored(chosen.mapInArrow(partial(_tokens, width=width), _TOKENS), "tokens")
 
     found = components(_links(tokens, percent))
     named = classes.join(found, classes.first_id == found.node, "left").select("set_key", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
