@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Pieces and token pairs that a task remembers, before it starts anew.
-REMEMBERED = 300_000
+#: Pieces, and token pairs, that a task remembers before it starts anew.
+REMEMBERED = 600_000
+_NEVER = 1 << 30
 
 # Letters, numbers and white space of the code points up to U+024F.
 _L, _N, _S = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", "\\t-\\r \u0085 "
@@ -44,10 +45,11 @@ class PrefixCounter(dict):
         from tokenizers import Tokenizer
 
         parsed = json.loads(definition)
-        self.vocabulary = parsed["model"]["vocab"]
+        vocabulary = parsed["model"]["vocab"]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in parsed["model"]["merges"])
         self.ranks = {tuple(m): i for i, m in enumerate(pairs)}
-        self.longest = max(map(len, self.vocabulary))
+        #: Every ending of a token, and whether it is a token itself.
+        self.endings = {t[i:]: False for t in vocabulary for i in range(len(t))} | dict.fromkeys(vocabulary, True)
         self.names = str.maketrans({chr(b): c for b, c in _byte_names().items()})
         specials = sorted((t["content"] for t in parsed["added_tokens"]), key=len, reverse=True)
         self.specials = re.compile("|".join(map(re.escape, specials))) if specials else None
@@ -56,32 +58,41 @@ class PrefixCounter(dict):
 
     def _merges_to(self, tokens: tuple[str, ...]) -> bool:
         """Whether merging the single bytes of these tokens ends in just these tokens."""
-        known = self.neighbours.get(tokens)
-        if known is None:
-            if len(self.neighbours) >= REMEMBERED:
-                self.neighbours.clear()
-            parts = list("".join(tokens))
-            while len(parts) > 1:
-                rank, i = min((self.ranks.get(p, len(self.ranks)), i) for i, p in enumerate(zip(parts, parts[1:])))
-                if rank == len(self.ranks):
-                    break
-                parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            known = self.neighbours[tokens] = tuple(parts) == tokens
+        if len(self.neighbours) >= REMEMBERED:
+            self.neighbours.clear()
+        if tokens in self.ranks:
+            self.neighbours[tokens] = False
+            return False
+        parts = list("".join(tokens))
+        ranks = [self.ranks.get(p, _NEVER) for p in zip(parts, parts[1:])]
+        while ranks and (rank := min(ranks)) != _NEVER:
+            i = ranks.index(rank)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = self.ranks.get((parts[i], parts[i + 1]), _NEVER)
+            if i:
+                ranks[i - 1] = self.ranks.get((parts[i - 1], parts[i]), _NEVER)
+        known = self.neighbours[tokens] = tuple(parts) == tokens
         return known
 
     def by_byte(self, piece: str) -> list[int]:
         """The token count of every prefix of a piece, by its length in UTF-8 bytes."""
         s = piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.names)
-        counts, last = [0], [""]
+        counts, last, endings, neighbours = [0], [""], self.endings, self.neighbours
         for end in range(1, len(s) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in range(end - 1, -1, -1):
                 token = s[start:end]
-                if token in self.vocabulary and self._merges_to((last[start], token) if start else (token,)):
-                    counts.append(counts[start] + 1)
-                    last.append(token)
-                    break
-            else:
-                raise ValueError(f"the vocabulary lacks a byte of {piece!r}")
+                whole = endings.get(token)
+                if whole is None:
+                    raise ValueError(f"no tokens of the vocabulary make up {piece!r}")
+                if whole:
+                    pair = (last[start], token) if start else (token,)
+                    fits = neighbours.get(pair)
+                    if self._merges_to(pair) if fits is None else fits:
+                        counts.append(counts[start] + 1)
+                        last.append(token)
+                        break
         return counts
 
     def __missing__(self, piece: str) -> int:
