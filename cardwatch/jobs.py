@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import blacklist as bl
-from cardwatch.operators import history, quality, rules, scd
+from cardwatch.operators import history, quality, report, rules, scd
 from cardwatch.operators.latest import latest_rows
 from cardwatch.plans import analytics
 from cardwatch.plans.warehouse import LoadOptions, Warehouse, scratch_root
 from cardwatch.schemas import (
     ACCOUNTS,
+    BLACKLIST_EXTRACT_SCHEMA,
+    BLACKLIST_PREFIX,
     CARDS,
     CLIENTS,
     REPORT_COLUMNS,
@@ -28,10 +30,12 @@ from cardwatch.schemas import (
     TERMINALS,
     TRANSACTION_EXTRACT_SCHEMA,
     TRANSACTIONS,
+    TRANSACTIONS_PREFIX,
     Entity,
 )
 from cardwatch.sources import manifest
-from cardwatch.sources.tables import read_table, typed_blacklist, typed_transactions
+from cardwatch.sources.tables import file_token_date, read_table, typed_blacklist, typed_transactions, write_staged
+from cardwatch.sources.workbooks import decode_files, unreadable_files
 
 FIRST_DAY = "2020-05-01"
 
@@ -143,24 +147,35 @@ def entity_merge(
     return scd.merge(state(spark, tables, entity), ext, entity, days, opts)
 
 
+def stored_merge(spark: SparkSession, tables: str, entity: Entity, batch: str | dt.date) -> DataFrame:
+    """The table after ``batch``, written as a new snapshot beside the previous ones."""
+    wh = Warehouse(spark, scratch_root(spark))
+    wh.seed({entity.name: state(spark, tables, entity)})
+    ext = extract(spark, tables)
+    for day in [*_before(spark, tables, batch), _day(batch)]:
+        wh.write_entity(entity, day, ext)
+        wh.mark_done(day)
+    return wh.table(entity)
+
+
 def merge_terminals(spark: SparkSession, tables: str, batch: str = FIRST_DAY) -> DataFrame:
-    return entity_merge(spark, tables, TERMINALS, batch)
+    return stored_merge(spark, tables, TERMINALS, batch)
 
 
 def merge_cards(spark: SparkSession, tables: str, batch: str = FIRST_DAY) -> DataFrame:
-    return entity_merge(spark, tables, CARDS, batch)
+    return stored_merge(spark, tables, CARDS, batch)
 
 
 def merge_accounts(spark: SparkSession, tables: str, batch: str = FIRST_DAY) -> DataFrame:
-    return entity_merge(spark, tables, ACCOUNTS, batch)
+    return stored_merge(spark, tables, ACCOUNTS, batch)
 
 
 def merge_clients(spark: SparkSession, tables: str, batch: str = FIRST_DAY) -> DataFrame:
-    return entity_merge(spark, tables, CLIENTS, batch)
+    return stored_merge(spark, tables, CLIENTS, batch)
 
 
 def merge_transactions(spark: SparkSession, tables: str, batch: str = "2020-05-02") -> DataFrame:
-    return entity_merge(spark, tables, TRANSACTIONS, batch)
+    return stored_merge(spark, tables, TRANSACTIONS, batch)
 
 
 def merge_transactions_keep_missing(spark: SparkSession, tables: str, batch: str = "2020-05-03") -> DataFrame:
@@ -303,7 +318,15 @@ def fraud_alerts(spark: SparkSession, tables: str, batch: str = FIRST_DAY) -> Da
 
 
 def fraud_report_append(spark: SparkSession, tables: str, batch: str = FIRST_DAY) -> DataFrame:
-    return _batch_appends(spark, tables, batch)
+    """The rows that the load of ``batch`` appended to the stored report."""
+    wh = Warehouse(spark, scratch_root(spark))
+    wh.seed({CLIENTS.name: state(spark, tables, CLIENTS)}, history_report(spark, tables))
+    ext = extract(spark, tables)
+    for day in [*_before(spark, tables, batch), _day(batch)]:
+        wh.write_entity(CLIENTS, day, ext)
+        wh.load_report(day, ext)
+        wh.mark_done(day)
+    return wh.appended(_day(batch))
 
 
 def report_dedup_by_rule(spark: SparkSession, tables: str, batch: str = FIRST_DAY) -> DataFrame:
@@ -381,7 +404,13 @@ def report_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def blacklist_append(spark: SparkSession, tables: str) -> DataFrame:
-    return bl.blacklist_rows(blacklist_extract(spark, tables)).drop("batch_date")
+    """The stored blacklist after each day's listings were appended; a retried day replaces its own."""
+    wh = Warehouse(spark, scratch_root(spark))
+    rows = blacklist_extract(spark, tables)
+    for day in analytics.batch_schedule(rows):
+        wh.load_blacklist(day, rows)
+        wh.mark_done(day)
+    return wh.blacklist()
 
 
 def blacklist_first_entry(spark: SparkSession, tables: str) -> DataFrame:
@@ -411,19 +440,83 @@ def pending_batches(spark: SparkSession, tables: str) -> DataFrame:
     return manifest.pending(read_table(spark, tables, "inbox_files"))
 
 
+def _check_days(raw: DataFrame, prefix: str) -> None:
+    """Raises an error if a row's day is not the one in the name of its file."""
+    wrong = raw.where(~F.col("batch_date").eqNullSafe(file_token_date("source_file", prefix))).select("source_file").first()
+    if wrong:
+        raise ValueError(f"{wrong[0]} holds rows of another day than its name says")
+
+
+def _ingested(spark: SparkSession, typed: DataFrame, name: str) -> DataFrame:
+    """Writes typed rows by day and reads them back."""
+    path = scratch_root(spark, name)
+    write_staged(typed, path)
+    return spark.read.schema(typed.schema).parquet(path).select(typed.columns)
+
+
 def ingest_transactions(spark: SparkSession, tables: str) -> DataFrame:
-    return typed_transactions(read_table(spark, tables, "txn_extract"))
+    """The operation extract with fixed types, stored by day."""
+    raw = read_table(spark, tables, "txn_extract")
+    _check_days(raw, TRANSACTIONS_PREFIX)
+    return _ingested(spark, typed_transactions(raw), "transactions")
 
 
 def ingest_blacklist(spark: SparkSession, tables: str) -> DataFrame:
-    return typed_blacklist(read_table(spark, tables, "blacklist_extract"))
+    """The blacklist extract with fixed types, stored by day."""
+    raw = read_table(spark, tables, "blacklist_extract")
+    _check_days(raw, BLACKLIST_PREFIX)
+    return _ingested(spark, typed_blacklist(raw), "blacklist")
+
+
+def decode_workbooks(spark: SparkSession, tables: str) -> DataFrame:
+    """Operation rows decoded from the workbooks of ``workbook_files``."""
+    return typed_transactions(decode_files(_workbooks(spark, tables, TRANSACTIONS_PREFIX), TRANSACTION_EXTRACT_SCHEMA))
+
+
+def decode_blacklist_workbooks(spark: SparkSession, tables: str) -> DataFrame:
+    """Listings decoded from the workbooks of ``workbook_files``; unreadable files are listed in a table of their own."""
+    files = _workbooks(spark, tables, BLACKLIST_PREFIX)
+    unreadable_files(files, BLACKLIST_EXTRACT_SCHEMA).write.parquet(scratch_root(spark, "unreadable"))
+    rows = decode_files(files, BLACKLIST_EXTRACT_SCHEMA)
+    return rows.select("passport", "start_dt", file_token_date("source_file", BLACKLIST_PREFIX).alias("batch_date"), "source_file")
+
+
+def _workbooks(spark: SparkSession, tables: str, prefix: str) -> DataFrame:
+    """The stored workbooks of one kind that have a real date in their names."""
+    name = F.element_at(F.split("path", "/"), -1)
+    files = read_table(spark, tables, "workbook_files")
+    return files.where(F.regexp_like(name, F.lit(f"^{prefix}[0-9]{{8}}[.]xlsx$")) & file_token_date(name, prefix).isNotNull())
+
+
+def extract_completeness(spark: SparkSession, tables: str) -> DataFrame:
+    """Per extract file, the rows announced and received; a cut-off file would delete every key it lacks."""
+    named = [read_table(spark, tables, t).select("source_file") for t in ("txn_extract", "blacklist_extract")]
+    got = named[0].union(named[1]).groupBy("source_file").agg(F.count("*").alias("got"))
+    told = read_table(spark, tables, "extract_totals").groupBy("source_file").agg(F.sum("row_count").alias("expected"))
+    received = F.coalesce("got", F.lit(0))
+    return told.join(got, "source_file", "full").select(
+        "source_file", "expected", received.alias("received"), F.coalesce(F.col("expected") == received, F.lit(False)).alias("complete")
+    )
+
+
+def fraud_types(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored fraud-type lookup with the report rows of each label, and labels that it lacks."""
+    path = scratch_root(spark, "fraud-types")
+    report.fraud_types(spark).write.mode("overwrite").parquet(path)
+    seen = history_report(spark, tables).groupBy("event_type").agg(F.count("*").alias("seen"))
+    known = spark.read.schema("id int, event_type string").parquet(path)
+    return known.join(seen, "event_type", "full").select("id", "event_type", F.coalesce("seen", F.lit(0)).alias("report_rows"))
 
 
 # Extract checks and history
 
 
 def extract_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    return quality.quarantine(extract(spark, tables))
+    """Failed checks of extract rows, stored in a table of their own."""
+    path = scratch_root(spark, "quarantine")
+    rows = quality.quarantine(extract(spark, tables))
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def duplicate_extract_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -489,7 +582,7 @@ def stream_replay(spark: SparkSession, tables: str, root: str | None = None, fil
 
     wh = seeded_warehouse(spark, tables, root)
     staged = f"{wh.root}/staged"
-    loader.stage(extract(spark, tables), blacklist_extract(spark, tables), staged, files_per_day=2)
+    loader.stage(extract(spark, tables), blacklist_extract(spark, tables), staged)
     return loader.stream_daily_loads(spark, staged, wh, files_per_trigger=files_per_trigger)
 
 
@@ -499,5 +592,5 @@ def stream_rule_hits(spark: SparkSession, tables: str, root: str | None = None,
 
     work = root or scratch_root(spark, "stream-hits")
     staged = f"{work}/staged"
-    loader.stage(extract(spark, tables), None, staged, files_per_day=2)
+    loader.stage(extract(spark, tables), None, staged)
     return loader.stream_rule_hits(spark, staged, work, files_per_trigger)

@@ -66,17 +66,18 @@ def resends(extract: DataFrame) -> DataFrame:
     """Operations sent in more than one batch, and whether their values differ.
 
     Values compare over date, card, oper_type, amount, oper_result and
-    terminal with NULL equal to NULL; counting distinct value structs is a
-    partial aggregate, so a hot operation id does not end up in one task.
+    terminal with NULL equal to NULL. The least and greatest value tell
+    whether any differ, so rows are combined before the shuffle.
     """
     values = F.struct("date", "card", "oper_type", "amount", "oper_result", "terminal")
+    daily = extract.groupBy("trans_id", "batch_date").agg(F.min(values).alias("lo"), F.max(values).alias("hi"))
     return (
-        extract.groupBy("trans_id")
+        daily.groupBy("trans_id")
         .agg(
             F.min("batch_date").alias("first_batch"),
             F.max("batch_date").alias("last_batch"),
-            F.count_distinct("batch_date").alias("n_batches"),
-            (F.count_distinct(values) > 1).alias("changed"),
+            F.count("batch_date").alias("n_batches"),
+            (~F.min("lo").eqNullSafe(F.max("hi"))).alias("changed"),
         )
         .where(F.col("n_batches") > 1)
     )

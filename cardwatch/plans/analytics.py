@@ -55,7 +55,7 @@ def all_alerts(
     stored after that batch's merge; ``batch_date`` says which run raised it."""
     days = list(batches)
     ext = extract.where(F.col("batch_date").isin(days))
-    bl = None if blacklist is None else blacklist.where(F.col("batch_date").isin(days))
+    bl = None if blacklist is None else blacklist.where(F.col("batch_date") <= F.lit(max(days)))
     latest = rules.latest_hits(rules.fraud_hits(ext, bl)).where(F.col("client").isNotNull())
     # The merge is independent per key, so only clients with a hit are
     # folded: their extract rows and stored rows are picked by semi joins.

@@ -150,7 +150,7 @@ class Warehouse:
             if not self._exists(path):
                 self._done = []
             else:
-                rows = self.spark.read.parquet(path).select("batch_date").distinct().collect()
+                rows = self.spark.read.schema("batch_date date").parquet(path).distinct().collect()
                 self._done = sorted(r[0] for r in rows)
         return list(self._done)
 
@@ -179,6 +179,10 @@ class Warehouse:
             out = out.unionByName(part)
         return out.select(*REPORT_COLUMNS)
 
+    def appended(self, day: dt.date) -> DataFrame:
+        """The report rows that the load of one day wrote."""
+        return self.spark.read.schema(REPORT_SCHEMA).parquet(self._path("report", f"batch_date={day.isoformat()}"))
+
     def blacklist(self) -> DataFrame:
         """The blacklist table: rows of every loaded day."""
         days = self.done()
@@ -271,7 +275,7 @@ class Warehouse:
         finally:
             ext.unpersist()
         self.mark_done(d, opts)
-        return self.spark.read.schema(REPORT_SCHEMA).parquet(self._path("report", f"batch_date={d.isoformat()}"))
+        return self.appended(d)
 
     def load_all(
         self,

@@ -46,15 +46,17 @@ def typed_blacklist(raw: DataFrame) -> DataFrame:
     return raw.select(file_token_date("source_file", BLACKLIST_PREFIX).alias("batch_date"), *cols)
 
 
-def write_staged(rows: DataFrame, path: str) -> None:
+def write_staged(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
     """Writes typed extract rows partitioned by ``batch_date``.
 
     Dynamic partition overwrite replaces only the days present in ``rows``,
     so re-staging a day replaces that day and leaves the others alone.
+    ``rows_per_file`` limits the rows of a file; 0 sets no limit.
     """
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", rows_per_file)
         .partitionBy("batch_date")
         .parquet(path)
     )

@@ -14,10 +14,12 @@ from cardwatch import jobs
 from tests.conftest import tables
 
 LOADS = {"daily_load", "replay_all_batches", "stream_replay", "stream_rule_hits", "seeded_warehouse"}
-HELPERS = {"extract", "blacklist_extract", "state", "history_report", "entity_changes", "entity_merge", "entity_replay"}
+HELPERS = {"extract", "blacklist_extract", "state", "history_report", "entity_changes", "entity_merge", "entity_replay", "stored_merge"}
+# Workbooks are zip archives of XML, which only Python code on the executors decodes.
+DECODERS = {"decode_workbooks", "decode_blacklist_workbooks"}
 JOBS = sorted(
     n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-    if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in LOADS | HELPERS
+    if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in LOADS | HELPERS | DECODERS
 )
 
 
@@ -30,3 +32,7 @@ def test_plan_is_distributed_and_pruned(spark, name):
         if "FileScan" in line and "txn_extract" in line and "ingest" not in name and "duplicate" not in name:
             schema = line.split("ReadSchema: struct<", 1)[1]
             assert schema.count(":") < 22, f"{name} reads every extract column"
+
+
+def test_resends_do_not_multiply_rows(spark):
+    assert "Expand" not in jobs.transaction_resends(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString()

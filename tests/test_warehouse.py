@@ -39,7 +39,7 @@ def test_stream_waits_for_whole_days(spark, scratch):
     days = analytics.batch_schedule(ext)[:DAYS]
     ext = ext.where(ext["batch_date"].isin(days))
     staged = f"{scratch}/staged"
-    loader.stage(ext, None, staged, files_per_day=3)
+    loader.stage(ext, None, staged, rows_per_file=100)
     got = loader.stream_rule_hits(spark, staged, f"{scratch}/work", files_per_trigger=1)
     from cardwatch.operators import rules
     assert rows_of(got) == rows_of(rules.fraud_hits(ext))
