@@ -4,8 +4,9 @@ Loading the daily batches one after another is what production does (see
 ``cardwatch.plans.warehouse``). For analysis, the same results follow from
 all extracts at once: the merge is a per-key fold over the day schedule and
 report deduplication only needs the first batch that raised each alert.
-These plans never write intermediate tables, so a question about ten days
-costs one shuffle per stage instead of ten loads.
+A question about ten days so costs one shuffle per stage instead of ten
+loads. Only the latest rule hits, a small table with several readers, are
+stored on the way.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import at_hour, full_name
 from cardwatch.operators import report, rules, scd
+from cardwatch.plans.warehouse import scratch_root
 from cardwatch.schemas import CLIENTS, ENTITIES, REPORT_COLUMNS
 
 
@@ -57,6 +59,9 @@ def all_alerts(
     ext = extract.where(F.col("batch_date").isin(days))
     bl = None if blacklist is None else blacklist.where(F.col("batch_date") <= F.lit(max(days)))
     latest = rules.latest_hits(rules.fraud_hits(ext, bl)).where(F.col("client").isNotNull())
+    path = scratch_root(extract.sparkSession, "hits")
+    latest.write.parquet(path)
+    latest = extract.sparkSession.read.schema(latest.schema).parquet(path)
     # The merge is independent per key, so only clients with a hit are
     # folded: their extract rows and stored rows are picked by semi joins.
     hit = latest.select(F.col("client").alias("_hit")).distinct()

@@ -36,3 +36,8 @@ def test_plan_is_distributed_and_pruned(spark, name):
 
 def test_resends_do_not_multiply_rows(spark):
     assert "Expand" not in jobs.transaction_resends(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+
+
+def test_report_runs_the_rules_once(spark):
+    plan = jobs.report_by_client(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "txn_extract" in line for line in plan.splitlines()) <= 4
