@@ -246,6 +246,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
 
     found = components(_links(tokens, percent))
     named = classes.join(found, classes.first_id == found.node, "left").select("set_key", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
+    named = stored(named, "named")  # joined anew by key, so that Spark can split a class that holds most documents
     joined = full.join(named, ["set_key", "n_shingles"]).select("doc_id", "n_shingles", "component_id")
     return joined.union(sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
