@@ -18,6 +18,8 @@ from cardwatch.operators import blacklist as bl
 from cardwatch.operators import history, quality, report, rules, scd
 from cardwatch.operators.latest import latest_rows
 from cardwatch.plans import analytics
+from cardwatch.plans.landing import dated_workbooks, load_workbooks
+from cardwatch.plans.views import operations
 from cardwatch.plans.warehouse import LoadOptions, Warehouse, scratch_root
 from cardwatch.schemas import (
     ACCOUNTS,
@@ -25,6 +27,7 @@ from cardwatch.schemas import (
     BLACKLIST_PREFIX,
     CARDS,
     CLIENTS,
+    ENTITIES,
     REPORT_COLUMNS,
     STATE_TABLES,
     TERMINALS,
@@ -284,6 +287,11 @@ def probe_runs(spark: SparkSession, tables: str) -> DataFrame:
     return rules.probe_runs(extract(spark, tables)).drop("event_dt")
 
 
+def missed_across_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Hits of rules 3 and 4 over all days together that no single day shows."""
+    return rules.missed_across_days(extract(spark, tables))
+
+
 def fraud_hits(spark: SparkSession, tables: str) -> DataFrame:
     return rules.fraud_hits(extract(spark, tables))
 
@@ -470,24 +478,17 @@ def ingest_blacklist(spark: SparkSession, tables: str) -> DataFrame:
 
 def decode_workbooks(spark: SparkSession, tables: str) -> DataFrame:
     """Operation rows decoded from the workbooks of ``workbook_files``."""
-    return typed_transactions(decode_files(_workbooks(spark, tables, TRANSACTIONS_PREFIX), TRANSACTION_EXTRACT_SCHEMA))
+    return typed_transactions(decode_files(dated_workbooks(read_table(spark, tables, "workbook_files"), TRANSACTIONS_PREFIX), TRANSACTION_EXTRACT_SCHEMA))
 
 
 def decode_blacklist_workbooks(spark: SparkSession, tables: str) -> DataFrame:
     """Listings decoded from the workbooks of ``workbook_files``; unreadable files are listed in a table of their own."""
-    files = _workbooks(spark, tables, BLACKLIST_PREFIX)
+    files = dated_workbooks(read_table(spark, tables, "workbook_files"), BLACKLIST_PREFIX)
     unreadable_files(files, BLACKLIST_EXTRACT_SCHEMA).write.parquet(scratch_root(spark, "unreadable"))
     rows = decode_files(files, BLACKLIST_EXTRACT_SCHEMA)
     return rows.select("passport", "start_dt", file_token_date("source_file", BLACKLIST_PREFIX).alias("batch_date"), "source_file")
 
 
-def _workbooks(spark: SparkSession, tables: str, prefix: str) -> DataFrame:
-    """The stored workbooks of one kind that have a real date in their names."""
-    name = F.element_at(F.split("path", "/"), -1)
-    files = read_table(spark, tables, "workbook_files")
-    return files.where(F.regexp_like(name, F.lit(f"^{prefix}[0-9]{{8}}[.]xlsx$")) & file_token_date(name, prefix).isNotNull())
-
-
 def extract_completeness(spark: SparkSession, tables: str) -> DataFrame:
     """Per extract file, the rows announced and received; a cut-off file would delete every key it lacks."""
     named = [read_table(spark, tables, t).select("source_file") for t in ("txn_extract", "blacklist_extract")]
@@ -547,6 +548,20 @@ def client_attribute_changes(spark: SparkSession, tables: str) -> DataFrame:
     return history.client_changes(latest_clients(spark, tables), CLIENTS)
 
 
+def client_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Client details with the days they were valid, to look up a client as of any day."""
+    return history.valid_periods(latest_clients(spark, tables), CLIENTS)
+
+
+def client_account_fanout(spark: SparkSession, tables: str, accounts: int = 3, cards: int = 4) -> DataFrame:
+    """Clients with many accounts or cards, or with cards moved between accounts."""
+    return history.account_fanout(extract(spark, tables), accounts, cards)
+
+
+def terminal_city_mismatch(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored terminal cities that differ from those on operations only by white space or case."""
+    return quality.city_spellings(read_table(spark, tables, "terminal_snapshot"), extract(spark, tables))
+
 
 # Warehouse loads
 
@@ -575,6 +590,19 @@ def replay_all_batches(spark: SparkSession, tables: str, root: str | None = None
     return wh.load_all(ext, blk, analytics.batch_schedule(ext))
 
 
+def operations_through_views(spark: SparkSession, tables: str) -> DataFrame:
+    """Every stored operation after all days, with its card, account, client and terminal."""
+    wh = Warehouse(spark, scratch_root(spark))
+    wh.seed({e.name: entity_replay(spark, tables, e) for e in ENTITIES})
+    return operations(wh)
+
+
+def workbook_replay(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Loads the days of ``workbook_files`` in date order into a new warehouse; returns the report."""
+    wh = seeded_warehouse(spark, tables, root)
+    return load_workbooks(read_table(spark, tables, "workbook_files"), wh)
+
+
 def stream_replay(spark: SparkSession, tables: str, root: str | None = None, files_per_trigger: int = 3) -> DataFrame:
     """Stages both extracts per day, then loads them through the file stream
     into a new warehouse; returns the whole report once the stream drained."""

@@ -76,3 +76,38 @@ def presence_days(extract: DataFrame, key: str = "client") -> DataFrame:
         F.max("batch_date").alias("last_batch"),
         F.count(F.when(F.col("_gap") > 1, True)).alias("absences"),
     )
+
+
+def valid_periods(latest_clients: DataFrame, entity: Entity) -> DataFrame:
+    """Each client's successive details with the days they were valid.
+
+    A version starts with the client's first batch and with every batch whose
+    details differ from the client's previous one (NULL counts as a value). It
+    ends the day before the next version starts; the last one is open.
+    """
+    w = Window.partitionBy(entity.key).orderBy("batch_date")
+    details = F.struct(*entity.attr_names)
+    starts = latest_clients.withColumn("_prev", F.lag(details).over(w)).where(null_safe_differs(details, F.col("_prev")))
+    until = F.date_sub(F.lead("batch_date").over(w), 1)
+    return starts.select(*entity.columns, F.col("batch_date").alias("valid_from"), until.alias("valid_to"))
+
+
+def account_fanout(extract: DataFrame, min_accounts: int, min_cards: int) -> DataFrame:
+    """Clients with at least so many accounts or cards, or with a card seen on two accounts.
+
+    Ids are compared without the spaces around them; empty ones are missing.
+    The rows shrink to distinct links before anything is counted, so a busy
+    client costs no more than its different cards and accounts.
+    """
+    ids = {c: F.nullif(F.trim(c), F.lit("")).alias(c) for c in ("client", "account", "card")}
+    links = extract.select(*ids.values()).distinct()
+    on_accounts = links.where("card is not null and account is not null").select("card", "account").distinct()
+    moved = on_accounts.groupBy("card").count().where("count > 1").select("card", F.lit(1).alias("moved"))
+    owned = links.where("client is not null")
+    cards = owned.where("card is not null").select("client", "card").distinct().join(moved, "card", "left")
+    per_card = cards.groupBy("client").agg(F.count("*").alias("cards"), F.count("moved").alias("moved_cards"))
+    accounts = owned.where("account is not null").select("client", "account").distinct()
+    per_account = accounts.groupBy("client").agg(F.count("*").alias("accounts"))
+    counts = per_account.join(per_card, "client", "full").na.fill(0)
+    wanted = (F.col("accounts") >= min_accounts) | (F.col("cards") >= min_cards) | (F.col("moved_cards") > 0)
+    return counts.where(wanted).select("client", "accounts", "cards", "moved_cards")

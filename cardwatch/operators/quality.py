@@ -6,7 +6,7 @@ listed, never dropped from the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.schemas import DECLINED, SUCCESS, TRANSACTIONS_PREFIX
@@ -81,3 +81,26 @@ def resends(extract: DataFrame) -> DataFrame:
         )
         .where(F.col("n_batches") > 1)
     )
+
+
+#: Every character with the Unicode property White_Space, no-break spaces included.
+_WHITE_SPACE = r"[\p{Z}\x09-\x0D\x85]"
+
+
+def _bare(text: str) -> Column:
+    """Text without white space and letter case."""
+    return F.lower(F.upper(F.regexp_replace(text, _WHITE_SPACE, "")))
+
+
+def city_spellings(terminals: DataFrame, extract: DataFrame) -> DataFrame:
+    """Terminals whose stored city is spelt otherwise on their operations.
+
+    One row per terminal and other spelling that differs only in white space
+    or case, with the number of different operations that carry it.
+    """
+    used = extract.groupBy("terminal", F.col("city").alias("operation_city")).agg(F.count_distinct("trans_id").alias("operations"))
+    stored = terminals.select("terminal_id", F.col("terminal_city").alias("stored_city"))
+    both = stored.join(used, F.col("terminal_id") == F.col("terminal"))
+    return both.where((F.col("stored_city") != F.col("operation_city")) & (_bare("stored_city") == _bare("operation_city"))).select(
+        "terminal_id", "stored_city", "operation_city", "operations"
+    )

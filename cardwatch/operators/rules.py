@@ -260,3 +260,21 @@ def fraud_hits(
 def latest_hits(hits: DataFrame) -> DataFrame:
     """The latest hit per batch, client and rule; NULL clients form one group."""
     return hits.groupBy("batch_date", "client", "rule").agg(F.max("event_dt").alias("event_dt"))
+
+
+def missed_across_days(extract: DataFrame) -> DataFrame:
+    """City hops and probing runs that only the joined days show.
+
+    Every daily run sees its own extract alone. Here each operation counts
+    once, as last sent, and all days form one batch; hits that a daily run
+    finds as well are left out.
+    """
+    sent = F.struct("batch_date", "date", "account", "client", "oper_result", "amount", "city")
+    last = extract.groupBy("trans_id").agg(F.max(sent).alias("r")).select("trans_id", "r.*")
+    joined = last.withColumn("batch_date", F.lit("1970-01-01").cast("date"))
+
+    def hits(rows: DataFrame) -> DataFrame:
+        return city_hop(rows).withColumn("rule", F.lit(3)).unionByName(amount_probing(rows).withColumn("rule", F.lit(4)))
+
+    daily = hits(extract).select("rule", "trans_id")
+    return hits(joined).join(daily, ["rule", "trans_id"], "left_anti").select("rule", "trans_id", "event_dt", "client")

@@ -74,6 +74,7 @@ def _state_type(entity: Entity) -> T.StructType:
 def _log_type(entity: Entity, full: bool = True) -> T.StructType:
     head = [
         T.StructField("batch_date", T.DateType()),
+        T.StructField("through", T.DateType()),
         T.StructField("change", STR),
         T.StructField("prev_deleted", INT),
         T.StructField("prev_create_dt", TS),
@@ -131,6 +132,7 @@ def _step(
         ]
         entry = F.struct(
             x["b"].alias("batch_date"),
+            x["b"].alias("through"),
             change.alias("change"),
             s["deleted_flg"].alias("prev_deleted"),
             s["create_dt"].alias("prev_create_dt"),
@@ -151,7 +153,7 @@ def _gap(
     Absence only soft-deletes, so a run of absent days has a closed form: the
     row is deleted with ``update_dt`` from the last day of the run (or the
     first, when deleted keys are not re-stamped), and the log gets one delete
-    per day that changed the row.
+    for the whole run, with the days it spans.
     """
     s = acc["s"]
     first = acc["last"] + 1
@@ -175,23 +177,21 @@ def _gap(
     if not with_log:
         return F.struct(new_state.alias("s"), acc["log"].alias("log"), acc["last"].alias("last"))
 
-    def entry(j: Column) -> Column:
-        written = [
-            *[s[a].alias(a) for a in entity.attr_names],
-            s["create_dt"].alias("create_dt"),
-            at_hour(day(j), opts.run_hour).alias("update_dt"),
-            F.lit(1).alias("deleted_flg"),
-        ]
-        return F.struct(
-            day(j).alias("batch_date"),
-            F.lit("delete").alias("change"),
-            F.when(j == first, s["deleted_flg"]).otherwise(F.lit(1)).alias("prev_deleted"),
-            s["create_dt"].alias("prev_create_dt"),
-            *(written if with_log != "classes" else []),
-        )
-
-    days = F.sequence(first, final if opts.restamp else first)
-    log = F.when(apply, F.concat(acc["log"], F.transform(days, entry))).otherwise(acc["log"])
+    written = [
+        *[s[a].alias(a) for a in entity.attr_names],
+        s["create_dt"].alias("create_dt"),
+        at_hour(day(first), opts.run_hour).alias("update_dt"),
+        F.lit(1).alias("deleted_flg"),
+    ]
+    entry = F.struct(
+        day(first).alias("batch_date"),
+        day(stamp_at).alias("through"),
+        F.lit("delete").alias("change"),
+        s["deleted_flg"].alias("prev_deleted"),
+        s["create_dt"].alias("prev_create_dt"),
+        *(written if with_log != "classes" else []),
+    )
+    log = F.when(apply, F.concat(acc["log"], F.array(entry))).otherwise(acc["log"])
     return F.struct(new_state.alias("s"), log.alias("log"), acc["last"].alias("last"))
 
 
@@ -275,7 +275,11 @@ def final_table(folded: DataFrame, entity: Entity) -> DataFrame:
 
 def change_log(folded: DataFrame, entity: Entity) -> DataFrame:
     """Every change of the fold: key, batch_date, change, the state before
-    (``prev_deleted``, ``prev_create_dt``) and, for a full log, the row written."""
+    (``prev_deleted``, ``prev_create_dt``) and, for a full log, the row written.
+
+    A run of days without the key is one delete, made on ``batch_date`` and
+    again by every batch up to ``through``; other changes span one day.
+    """
     fields = folded.schema["_r"].dataType["log"].dataType.elementType.fieldNames()
     return folded.select(entity.key, F.explode("_r.log").alias("e")).select(
         entity.key, *[F.col("e")[c].alias(c) for c in fields]

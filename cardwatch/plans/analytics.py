@@ -107,10 +107,16 @@ def change_counts(
     batch (None for an empty table).
     """
     spark = extract.sparkSession
+    schedule = F.array(*[F.lit(b) for b in batches])
     counts = None
     for e in ENTITIES:
         log = scd.change_log(scd.fold_batches(states.get(e.name), extract, e, batches, with_log="classes"), e)
-        c = log.groupBy("batch_date", "change").agg(F.count(F.lit(1)).alias("n")).withColumn("entity", F.lit(e.name))
+        # Spans are counted before they are spread over their days: their
+        # number depends on the days loaded, not on the keys.
+        spans = log.groupBy("batch_date", "through", "change").agg(F.count(F.lit(1)).alias("n"))
+        covered = F.filter(schedule, lambda d: d.between(F.col("batch_date"), F.col("through")))
+        daily = spans.select(F.explode(covered).alias("batch_date"), "change", "n")
+        c = daily.groupBy("batch_date", "change").agg(F.sum("n").alias("n")).withColumn("entity", F.lit(e.name))
         counts = c if counts is None else counts.unionByName(c)
     grid = spark.createDataFrame(
         [(b, e.name, ch) for b in batches for e in ENTITIES for ch in ("insert", "update", "delete")],

@@ -87,6 +87,6 @@ def test_merge_matches_brute_force(spark, rows, state, null_safe):
         step = spark.createDataFrame(scd.merge_day(step, ext, ACCOUNTS, d, opts).collect(), ACCOUNTS.schema)
     assert to_dict(step) == expected
     log = scd.change_log(scd.fold_batches(as_rows(spark, state), ext, ACCOUNTS, DAYS, opts), ACCOUNTS)
-    last = sorted((r["account_num"], r["change"]) for r in log.where(log["batch_date"] == DAYS[-1]).collect())
+    last = sorted((r["account_num"], r["change"]) for r in log.where(log["through"] == DAYS[-1]).collect())
     day3 = scd.changes(as_rows(spark, state), ext, ACCOUNTS, DAYS[:2], DAYS[-1], opts)
     assert sorted((r["account_num"], r["change"]) for r in day3.collect()) == last
