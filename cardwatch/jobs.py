@@ -38,7 +38,7 @@ from cardwatch.schemas import (
 )
 from cardwatch.sources import manifest
 from cardwatch.sources.tables import file_token_date, read_table, typed_blacklist, typed_transactions, write_staged
-from cardwatch.sources.workbooks import decode_files, unreadable_files
+from cardwatch.sources.workbooks import decode_files, store_faults
 
 FIRST_DAY = "2020-05-01"
 
@@ -477,14 +477,16 @@ def ingest_blacklist(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def decode_workbooks(spark: SparkSession, tables: str) -> DataFrame:
-    """Operation rows decoded from the workbooks of ``workbook_files``."""
-    return typed_transactions(decode_files(dated_workbooks(read_table(spark, tables, "workbook_files"), TRANSACTIONS_PREFIX), TRANSACTION_EXTRACT_SCHEMA))
+    """Operation rows decoded from the workbooks of ``workbook_files``; unreadable files and bad cells are listed in a table of their own."""
+    files = dated_workbooks(read_table(spark, tables, "workbook_files"), TRANSACTIONS_PREFIX)
+    store_faults(files, TRANSACTION_EXTRACT_SCHEMA, scratch_root(spark, "faults"))
+    return typed_transactions(decode_files(files, TRANSACTION_EXTRACT_SCHEMA))
 
 
 def decode_blacklist_workbooks(spark: SparkSession, tables: str) -> DataFrame:
-    """Listings decoded from the workbooks of ``workbook_files``; unreadable files are listed in a table of their own."""
+    """Listings decoded from the workbooks of ``workbook_files``; unreadable files and bad cells are listed in a table of their own."""
     files = dated_workbooks(read_table(spark, tables, "workbook_files"), BLACKLIST_PREFIX)
-    unreadable_files(files, BLACKLIST_EXTRACT_SCHEMA).write.parquet(scratch_root(spark, "unreadable"))
+    store_faults(files, BLACKLIST_EXTRACT_SCHEMA, scratch_root(spark, "faults"))
     rows = decode_files(files, BLACKLIST_EXTRACT_SCHEMA)
     return rows.select("passport", "start_dt", file_token_date("source_file", BLACKLIST_PREFIX).alias("batch_date"), "source_file")
 
