@@ -31,15 +31,16 @@ def widespread_lines(lines: DataFrame, sites: int) -> DataFrame:
     return clear.union(counted)
 
 
-def without_boilerplate(docs: DataFrame, site: Column, sites: int = 5, min_words: int = 3) -> DataFrame:
+def without_boilerplate(docs: DataFrame, site: Column, sites: int = 5) -> DataFrame:
     """``doc_id``, ``text`` without lines that ``sites`` different sites share, and ``n_removed``.
 
-    Lines of fewer than ``min_words`` words are never removed, nor are lines
-    counted for rows whose ``site`` is NULL, though they are removed there. A
+    Every line that is not blank is judged, however short: menu entries and
+    lines in scripts without spaces are boilerplate too. Rows whose ``site`` is
+    NULL do not count towards a line's sites, but lose the line as well. A
     NULL text stays NULL. Rows that share an id lose the same lines.
     """
     texts = docs.select(F.col("doc_id"), site.cast("string").alias("site"), F.col("text").cast("string").alias("text"))
-    each = texts.select("doc_id", "site", F.explode(F.split("text", "\n")).alias("line")).where(F.regexp_like("line", F.lit(rf"^\s*(\S+\s+){{{min_words - 1}}}\S")))
+    each = texts.select("doc_id", "site", F.explode(F.split("text", "\n")).alias("line")).where(F.regexp_like("line", F.lit(r"\S")))
     lines = stored(each.select("doc_id", "site", line_key(F.col("line")).alias("key")), "lines")
     wide = widespread_lines(lines.where("site is not null").select("key", "site"), sites)
     marked = lines.join(wide, "key").groupBy(F.col("doc_id").alias("__id")).agg(F.collect_set("key").alias("drop"))

@@ -219,10 +219,16 @@ def test_boilerplate_counts_different_sites_exactly(spark):
     rows = [(i, f"own line number {i}\nSubscribe to  our letter\nshared by four sites\nok", f"site{i % 5 if i else 0}") for i in range(20)]
     rows = [(i, t if s != "site4" else t.replace("shared by four sites", "not the same here"), s) for i, t, s in rows] + [(20, None, "site1"), (21, "subscribe to our letter", None)]
     got = {r.doc_id: (r.text, r.n_removed) for r in without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), F.col("source")).collect()}
-    assert got[1] == ("own line number 1\nshared by four sites\nok", 1)
+    assert got[1] == ("own line number 1\nshared by four sites", 2)
     assert got[20] == (None, 0) and got[21] == ("", 1)
 
 
+def test_boilerplate_removes_short_lines_and_keeps_blank_ones(spark):
+    rows = [(i, f"Read more\n\n版权所有\n \nown{i}", f"site{i}") for i in range(5)]
+    got = without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), F.col("source")).collect()
+    assert {(r.doc_id, r.text, r.n_removed) for r in got} == {(i, f"\n \nown{i}", 2) for i in range(5)}
+
+
 def test_license_notices_equal_all_comparisons(spark):
     from cardwatch.llm.licenses import NOTICES
 
