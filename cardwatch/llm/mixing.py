@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.tables import numbered, stored
 
-NEWTON_STEPS = 12
-#: Multipliers stay within this distance of 0; rates are then at their limits.
-_FAR = 60.0
+#: Steps planned at once; more follow while a source misses its target by more than this share of it.
+NEWTON_STEPS, GAP = 12, 1e-9
 
 
 def size_in_words(text: Column) -> Column:
@@ -56,24 +55,42 @@ def _rate(multiplier: Column, limit: float) -> Column:
 
 
 def _balanced(counts: DataFrame, sources: DataFrame, limit: float) -> DataFrame:
-    """The multiplier of each source, by Newton steps kept within a shrinking bracket."""
-    mass = F.sum(F.col("size") * F.col("docs"))
-    scales = counts.groupBy("source").agg((F.sum(F.col("size") * F.col("size") * F.col("docs")) / mass).alias("scale"))
+    """The multiplier of each source, by Newton steps kept within a shrinking bracket.
+
+    The bracket encloses the target from the start: at one end the longest
+    documents have the mean rate that the target asks for, at the other the
+    shortest. A step that does not halve the gap is followed by a halving of
+    the bracket, so sources that mix very long and very short documents are
+    balanced too.
+    """
+    words = F.col("size") * F.col("docs")
+    scales = counts.where("size > 0").groupBy("source").agg((F.sum(F.col("size") * words) / F.sum(words)).alias("scale"), F.min("size").alias("least"), F.max("size").alias("most"))
     aim = F.col("target") / F.col("source_size")
     start = F.log((limit - 1) * aim / (limit - aim))
     open_ones = sources.where("not full and source_size > 0").join(scales.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
-    state = open_ones.select(F.col("source").alias("of"), "target", "scale", F.greatest(F.lit(-_FAR), F.least(F.lit(_FAR), start)).alias("m"), F.lit(-_FAR).alias("lo"), F.lit(_FAR).alias("hi"))
-    for _ in range(NEWTON_STEPS):
-        rate = _rate(F.col("m"), limit)
-        words = F.col("size") * F.col("docs")
-        slope = words * F.col("size") / F.col("scale") * rate * (1 - rate / limit)
-        met = counts.join(state, F.col("source").eqNullSafe(F.col("of"))).groupBy("of", "target", "scale", "m", "lo", "hi").agg((F.sum(words * rate) - F.col("target")).alias("over"), F.sum(slope).alias("slope"))
-        lo = F.when(F.col("over") < 0, F.col("m")).otherwise(F.col("lo"))
-        hi = F.when(F.col("over") > 0, F.col("m")).otherwise(F.col("hi"))
-        step = F.col("m") - F.try_divide("over", "slope")
-        nxt = F.when(F.col("over") == 0, F.col("m")).when((step > F.col("lo")) & (step < F.col("hi")), step).otherwise((F.col("lo") + F.col("hi")) / 2)
-        state = met.withColumn("lo", lo).withColumn("hi", hi).select("of", "target", "scale", nxt.alias("m"), "lo", "hi")
-    return state.select("of", "scale", "m")
+    ends = [start * F.col("scale") / F.col("most"), start * F.col("scale") / F.col("least")]
+    state = open_ones.select(F.col("source").alias("of"), "target", "scale", start.alias("m"), F.least(*ends).alias("lo"), F.greatest(*ends).alias("hi"), F.lit(float("inf")).alias("gap"))
+    while True:
+        for _ in range(NEWTON_STEPS):
+            state = _step(counts, state, limit)
+        state = stored(state, "multipliers")
+        if state.where((F.col("gap") > F.col("target") * GAP) & (F.col("lo") < F.col("m")) & (F.col("m") < F.col("hi"))).isEmpty():
+            return state.select("of", "scale", "m")
+
+
+def _step(counts: DataFrame, state: DataFrame, limit: float) -> DataFrame:
+    """The next multiplier ``m`` of each source, its bracket, and the ``gap`` that the last one left."""
+    rate = _rate(F.col("m"), limit)
+    words = F.col("size") * F.col("docs")
+    slope = words * F.col("size") / F.col("scale") * rate * (1 - rate / limit)
+    met = counts.join(state, F.col("source").eqNullSafe(F.col("of"))).groupBy("of", "target", "scale", "m", "lo", "hi", "gap").agg((F.sum(words * rate) - F.col("target")).alias("over"), F.sum(slope).alias("slope"))
+    met = met.withColumn("lo", F.when(F.col("over") < 0, F.col("m")).otherwise(F.col("lo"))).withColumn("hi", F.when(F.col("over") > 0, F.col("m")).otherwise(F.col("hi")))
+    newton = F.col("m") - F.try_divide("over", "slope")
+    inside = (newton > F.col("lo")) & (newton < F.col("hi"))
+    close, halved = F.abs("over") <= F.col("target") * GAP, F.abs("over") <= F.col("gap") / 2
+    middle = F.signum("lo") * F.sqrt(F.col("lo") * F.col("hi"))  # both ends have one sign and may lie orders of magnitude apart
+    following = F.when(inside & (close | halved), newton).when(close, F.col("m")).otherwise(middle)
+    return met.select("of", "target", "scale", following.alias("m"), "lo", "hi", F.abs("over").alias("gap"))
 
 
 def _whole_copies(rated: DataFrame, limit: int) -> DataFrame:

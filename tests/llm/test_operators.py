@@ -135,6 +135,15 @@ def test_mix_meets_targets_and_limits(docs):
     assert whole.columns == docs.columns and whole.count() == sum(r.copies for r in rows)
 
 
+@pytest.mark.parametrize("share", [5 / 3, 0.4])
+def test_mix_meets_the_target_of_very_uneven_documents(spark, share):
+    long = spark.createDataFrame([(-1, "w " * 30_000, "a")], "doc_id long, text string, source string")
+    short = spark.range(7_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), 10).alias("text"), F.lit("a").alias("source"))
+    rows = mix_copies(long.union(short), [1.0], share).collect()
+    assert rows[0].target == pytest.approx(100_000 * share)
+    assert abs(sum(r.taken for r in rows) - rows[0].target) <= 10
+
+
 def test_shards_are_gapless_and_grow_by_moves_into_the_new_one(spark):
     keys = spark.createDataFrame([(i % 900 if i % 50 else None, "old") for i in range(1000)], "k long, shard string")
     now, more = (sharded(keys, "k", [2.0, 1.0, 1.0, 0.0][:n] + [1.0] * (n - 4)).collect() for n in (4, 5))
