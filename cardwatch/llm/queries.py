@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from cardwatch.llm.archives import read_packages, write_packages
 from cardwatch.llm.boilerplate import without_boilerplate
 from cardwatch.llm.contamination import contamination
+from cardwatch.llm.languages import languages_of
 from cardwatch.llm.licenses import license_notices
 from cardwatch.llm.mixing import mix_copies
 from cardwatch.llm.near_duplicates import near_duplicate_groups
 from cardwatch.llm.quality import quality_scores
+from cardwatch.llm.resampling import importance_sample
 from cardwatch.llm.sharding import shard_of, sharded
 from cardwatch.llm.token_counts import token_counts
 from cardwatch.llm.vector_search import top_k
@@ -81,3 +83,16 @@ def documents_without_boilerplate(spark: SparkSession, tables: str) -> DataFrame
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """Every line of the documents that is a licence notice."""
     return license_notices(read_table(spark, tables, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the documents, drawn to use words as the benchmark does."""
+    docs, target = read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark")
+    return importance_sample(docs, target, "item_id", longest=1, seed="2024")
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document; a third of the known ones, by hash of the id, is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = languages_of(read_table(spark, tables, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "accepted")
