@@ -147,11 +147,11 @@ def bucket_gains(source: DataFrame, target: DataFrame, buckets: int) -> np.ndarr
     ``buckets`` numbers are all that reaches the driver.
     """
     counts = source.withColumnRenamed("n", "s").join(target.withColumnRenamed("n", "t"), "bucket", "full").na.fill(0)
-    every = counts.groupBy().agg(F.sum("s").alias("all_s"), F.sum("t").alias("all_t"))
-    more = [(F.col(c) + buckets).cast("double") for c in ("all_s", "all_t")]
+    every = Window.partitionBy()  # of one row per bucket
+    more = [(F.sum(c).over(every) + buckets).cast("double") for c in ("s", "t")]
     ratio = (F.col("t") + 1).cast("double") * more[0] / ((F.col("s") + 1).cast("double") * more[1])
     gains = np.zeros(buckets, np.int64)
-    for row in counts.crossJoin(F.broadcast(every)).select("bucket", F.floor(1000 * F.log(ratio)).alias("gain")).collect():
+    for row in counts.select("bucket", F.floor(1000 * F.log(ratio)).alias("gain")).collect():
         gains[row.bucket] = row.gain
     return gains
 
