@@ -150,7 +150,7 @@ def shared_beginnings(turns: DataFrame) -> DataFrame:
     """
     spark = turns.sparkSession
     distinct = distinct_conversations(stored(conversation_paths(turns), "paths"))
-    arrivals = stored(_arrivals(distinct).repartitionByRange("depth", "key"), "arrivals")
+    arrivals = stored(_arrivals(distinct).repartitionByRange("depth", "key", "conv_id"), "arrivals")
     deepest = arrivals.agg(F.max("depth")).first()[0]
     folder, level = work_path(spark, "levels"), None
     for depth in range(-1 if deepest is None else deepest, -1, -1):
