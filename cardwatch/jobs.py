@@ -19,7 +19,7 @@ from cardwatch.operators import history, quality, report, rules, scd
 from cardwatch.operators.latest import latest_rows
 from cardwatch.plans import analytics
 from cardwatch.plans.landing import dated_workbooks, load_workbooks
-from cardwatch.plans.views import operations
+from cardwatch.plans.views import operations, table_changes
 from cardwatch.plans.warehouse import LoadOptions, Warehouse, scratch_root
 from cardwatch.schemas import (
     ACCOUNTS,
@@ -592,6 +592,25 @@ def replay_all_batches(spark: SparkSession, tables: str, root: str | None = None
     return wh.load_all(ext, blk, analytics.batch_schedule(ext))
 
 
+def announced_rows(spark: SparkSession, tables: str) -> dict[dt.date, tuple[int | None, int | None]]:
+    """Per day, the rows its sender announced for operations and listings; one small row per file."""
+    totals = read_table(spark, tables, "extract_totals").groupBy("source_file").agg(F.sum("row_count").alias("n"))
+    kinds = [file_token_date("source_file", p).alias(k) for p, k in ((TRANSACTIONS_PREFIX, "operations"), (BLACKLIST_PREFIX, "listings"))]
+    found: dict[dt.date, list[int | None]] = {}
+    for r in totals.select("n", *kinds).collect():
+        if r.operations or r.listings:
+            found.setdefault(r.operations or r.listings, [None, None])[0 if r.operations else 1] = r.n
+    return {day: (counts[0], counts[1]) for day, counts in found.items()}
+
+
+def recent_days_kept(spark: SparkSession, tables: str, keep: int = 3, root: str | None = None) -> DataFrame:
+    """What the latest days changed in every table, after a replay that keeps only these days readable."""
+    wh = seeded_warehouse(spark, tables, root)
+    ext = extract(spark, tables)
+    wh.load_all(ext, blacklist_extract(spark, tables), analytics.batch_schedule(ext), keep=keep)
+    return table_changes(wh)
+
+
 def operations_through_views(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored operation after all days, with its card, account, client and terminal."""
     wh = Warehouse(spark, scratch_root(spark))

@@ -9,13 +9,13 @@ from cardwatch.functions import at_hour
 from cardwatch.schemas import TS
 
 
-def blacklist_rows(blacklist: DataFrame, run_hour: int = 23) -> DataFrame:
+def blacklist_rows(blacklist: DataFrame, run_hour: int = 23, *more: str) -> DataFrame:
     """Blacklist extract rows as stored: passport as given, the listing time
     truncated to a date, ``create_dt`` the run time of the batch.
 
     Nothing is deduplicated: repeated listings and rows without a passport
     are kept, as the table is an append-only log of what was received.
-    Keeps ``batch_date`` so each batch can be written to its own partition.
+    Keeps ``batch_date`` and the columns in ``more``.
     """
     return blacklist.select(
         "batch_date",
@@ -23,6 +23,7 @@ def blacklist_rows(blacklist: DataFrame, run_hour: int = 23) -> DataFrame:
         F.to_date("start_dt").alias("entry_dt"),
         at_hour(F.col("batch_date"), run_hour).alias("create_dt"),
         F.lit(None).cast(TS).alias("update_dt"),
+        *more,
     )
 
 

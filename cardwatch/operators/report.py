@@ -9,9 +9,6 @@ of that match unless asked for, and an alert without a passport always lands.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,9 +113,8 @@ def report_appends(
     return new_alerts(fresh, history, by_rule).drop("_first")
 
 
-def report_columns(df: DataFrame) -> DataFrame:
-    return df.select(*REPORT_COLUMNS)
-
-
-def batches_before(batches: Sequence[dt.date], batch: dt.date) -> list[dt.date]:
-    return [b for b in batches if b < batch]
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that ``after`` holds more often than ``before`` (``added``) or less
+    often (``withdrawn``), once per difference. NULLs equal each other."""
+    parts = [a.select(*REPORT_COLUMNS).exceptAll(b.select(*REPORT_COLUMNS)).select(F.lit(c).alias("change"), "*") for a, b, c in ((after, before, "added"), (before, after, "withdrawn"))]
+    return parts[0].unionByName(parts[1])

@@ -320,6 +320,7 @@ def _day_join(
     entity: Entity,
     day: dt.date,
     opts: MergeOptions,
+    how: str = "full_outer",
 ) -> DataFrame:
     """The batch's latest rows joined to the stored table, with the change
     decision of every key as ``_ins``, ``_upd`` and ``_dele``."""
@@ -330,7 +331,7 @@ def _day_join(
     else:
         stored = state.select(*entity.table_columns)
     stored = stored.withColumn("_stored", F.lit(True))
-    j = ev.join(stored, entity.key, "full_outer")
+    j = ev.join(stored, entity.key, how)
     exists = F.coalesce(F.col("_stored"), F.lit(False))
     present = F.coalesce(F.col("_present"), F.lit(False))
     has_cand = present & F.col("c").isNotNull()
@@ -350,6 +351,7 @@ def merge_day(
     entity: Entity,
     batch: str | dt.date,
     opts: MergeOptions = MergeOptions(),
+    present_only: bool = False,
 ) -> DataFrame:
     """The stored table after one daily batch, as one full outer join.
 
@@ -357,10 +359,11 @@ def merge_day(
     presence) joined to the stored table on the key, and every output column
     a plain ``CASE`` over the two sides, so the whole merge stays inside
     whole-stage code generation. It gives the same table as ``merge`` over a
-    one-day schedule.
+    one-day schedule. With ``present_only``, only rows of keys in the batch are
+    returned, and other stored rows are only read.
     """
     day = _as_date(batch)
-    j = _day_join(state, extract, entity, day, opts)
+    j = _day_join(state, extract, entity, day, opts, "left" if present_only else "full_outer")
     run_ts = at_hour(F.lit(day), opts.run_hour)
     take = F.col("_ins") | F.col("_upd")
     cols = [F.col(entity.key)]

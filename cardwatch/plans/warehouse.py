@@ -2,72 +2,64 @@
 
 Layout under one root folder (local, HDFS or an object store):
 
-* ``<entity>/initial`` and ``<entity>/as_of=<day>``: a whole snapshot of each
-  entity table per loaded day. A load reads the snapshot of the last
-  finished day and writes a new folder, so the previous snapshot stays
-  readable while the new one is written, and a retried day overwrites only
-  its own folder.
-* ``blacklist/batch_date=<day>``: the blacklist rows received that day.
-* ``report/initial`` and ``report/batch_date=<day>``: the fraud report, the
-  rows each day appended in their own partition.
-* ``ledger/batch_date=<day>``: written last; a day counts as loaded only
-  once its ledger row exists. Readers of the report and the snapshots only
-  look at days in the ledger, so a day that stopped half way is invisible
-  and is simply redone.
-
-Each written table is read back from storage by the next step, which cuts
-lineage between days: a replay of many days never builds one huge plan.
+* ``ledger``: which days are loaded and where their rows lie (see
+  ``cardwatch.plans.ledger``). What it does not name does not exist for readers,
+  so a load that stopped half way is invisible and is simply redone.
+* ``<entity>/load=<folder>``: the rows of one entity table that one load wrote:
+  one for each key in the day's extract, whatever the table's size. Now and then
+  a load also stores whole tables, a base to read from.
+* ``extracts``, ``blacklist`` and ``report``: per load, the operations and listings
+  received and the report rows appended.
+
+**Tables are merged when they are read.** The newest row of a key counts. If its
+load is not the last one, the key was absent since, which soft-deletes it; the
+times of that follow from the ledger, so absent keys are never rewritten.
+
+**Stored rows stay where they are.** All loads of an entity are bucketed alike by
+its key, so finding a key's newest row, and merging an extract with the table,
+shuffles the extract alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import replace
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cardwatch.functions import at_hour
 from cardwatch.operators import blacklist as bl
 from cardwatch.operators import report, rules, scd
+from cardwatch.plans.ledger import Base, Load, LoadedMeanwhile, LoadOptions, State, claim_next, publish, read_state
 from cardwatch.schemas import (
+    BLACKLIST_EXTRACT_SCHEMA,
     BLACKLIST_TABLE_SCHEMA,
     CLIENTS,
     ENTITIES,
     REPORT_COLUMNS,
     REPORT_SCHEMA,
-    TRANSACTIONS,
+    TRANSACTION_EXTRACT_SCHEMA,
+    TS,
     Entity,
 )
+from cardwatch.sources.files import path_exists, remove_folder
 
-@dataclass(frozen=True)
-class LoadOptions:
-    """Options of a daily load.
+_DAY = T.StructField("batch_date", T.DateType())
+OPERATIONS = T.StructType([*TRANSACTION_EXTRACT_SCHEMA.fields, _DAY])
+LISTINGS = T.StructType([*BLACKLIST_EXTRACT_SCHEMA.fields, _DAY])
+REFUSALS = "batch_date date, file_kind string, expected long, received long, reason string"
 
-    merge: how batches change stored rows (NULL handling, restamping).
-    keep_missing_transactions: leave stored operations that are not re-sent
-        untouched; by default every extract is a full snapshot and they are
-        soft-deleted, which rewrites the whole transactions history daily.
-    use_blacklist: add blocked-passport hits to the report as rule 1.
-    dedup_by_rule: an earlier report row hides an alert only for its rule.
-    """
+#: Rows that the sender announced for a day's operations and listings; None where it announced none.
+Announced = tuple[int | None, int | None]
 
-    merge: scd.MergeOptions = scd.MergeOptions()
-    keep_missing_transactions: bool = False
-    use_blacklist: bool = False
-    dedup_by_rule: bool = False
 
-    def merge_options(self, entity: Entity) -> scd.MergeOptions:
-        if entity is TRANSACTIONS and self.keep_missing_transactions:
-            return scd.MergeOptions(
-                null_safe=self.merge.null_safe, delete_missing=False,
-                restamp=self.merge.restamp, run_hour=self.merge.run_hour,
-            )
-        return self.merge
+class CutOffExtract(ValueError):
+    """A day's extract holds fewer rows than announced, so it was not loaded."""
 
 
 def scratch_root(spark: SparkSession, name: str = "warehouse") -> str:
@@ -83,125 +75,190 @@ def scratch_root(spark: SparkSession, name: str = "warehouse") -> str:
     return f"{base.rstrip('/')}/cardwatch-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 class Warehouse:
-    """The stored tables of one warehouse root and the days loaded into it."""
+    """The stored tables of one warehouse root and the days loaded into it.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``compact_after`` is the number of loads after which whole tables are
+    stored again, so that reading never merges more loads than that.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = 7):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._done: list[dt.date] | None = None
+        self.compact_after = compact_after
+        self._state: State | None = None
+        self._draft = False
+        self._open: dict[dt.date, Load] = {}
+        self._made: set[str] = set()
+        self._retired: set[str] = set()
 
-    # paths
+    # the ledger
 
-    def _path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
+    def state(self) -> State:
+        """The ledger, read once and kept until this object changes it."""
+        if self._state is None:
+            self._state = read_state(self.spark, self.root) or State(int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return self._state
 
-    def snapshot_path(self, entity: Entity, day: dt.date | None) -> str:
-        return self._path(entity.name, "initial" if day is None else f"as_of={day.isoformat()}")
+    def refresh(self) -> None:
+        """Forgets the cached ledger, so the next read sees other loaders' days."""
+        if not self._draft:
+            self._state = None
 
-    def _exists(self, path: str) -> bool:
-        return path_exists(self.spark, path)
+    def _change(self, state: State) -> None:
+        """Records a new state; a draft keeps it to itself."""
+        self._state = None
+        self._state = state if self._draft else publish(self.spark, self.root, state)
 
-    def refresh(self) -> None:
-        """Forgets the cached ledger, so the next read sees other writers' days."""
-        self._done = None
+    def done(self) -> list[dt.date]:
+        """Days recorded as loaded, ascending."""
+        return self.state().days
 
-    # state
+    def readable_days(self) -> list[dt.date]:
+        """Loaded days as of which the entity tables can be read, ascending."""
+        return [d for d in self.done() if self.state().oldest is None or d >= self.state().oldest]
 
-    def seed(
-        self,
-        states: dict[str, DataFrame | None],
-        history: DataFrame | None = None,
-    ) -> None:
-        """Writes the tables as they stand before the first load.
+    def last_done(self) -> dt.date | None:
+        return self.done()[-1] if self.done() else None
 
-        ``states`` maps entity names to stored tables (None or missing for an
-        empty table); ``history`` is the report written by earlier runs.
-        """
-        def write_state(e: Entity) -> None:
-            df = states.get(e.name)
-            if df is None:
-                df = self.spark.createDataFrame([], e.schema)
-            df.select(*[F.col(f.name).cast(f.dataType) for f in e.schema.fields]).write.mode(
-                "overwrite"
-            ).parquet(self.snapshot_path(e, None))
+    # entity tables
 
-        def write_report() -> None:
-            rep = history if history is not None else self.spark.createDataFrame([], REPORT_SCHEMA)
-            rep.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(self._path("report", "initial"))
+    def _path(self, *parts: str) -> str:
+        return "/".join([self.root, *parts])
 
-        self._parallel([*[lambda e=e: write_state(e) for e in ENTITIES], write_report])
+    def _catalog_name(self, entity: Entity) -> str:
+        return f"cardwatch_{entity.name}_{hashlib.md5(self.root.encode()).hexdigest()[:12]}"
 
-    def done(self) -> list[dt.date]:
-        """Days recorded as loaded, ascending (one small row per day).
+    def _write_rows(self, rows: DataFrame, entity: Entity, folder: str, placed: bool = False) -> None:
+        """Writes rows of an entity table with one file per bucket; ``placed`` ones come bucket by bucket already.
 
-        Read from the ledger once and kept until this object records a day.
+        Only catalog tables can be bucketed, so one is declared for the write;
+        dropping it leaves the files.
         """
-        if self._done is None:
-            path = self._path("ledger")
-            if not self._exists(path):
-                self._done = []
-            else:
-                rows = self.spark.read.schema("batch_date date").parquet(path).distinct().collect()
-                self._done = sorted(r[0] for r in rows)
-        return list(self._done)
-
-    def last_done(self, before: dt.date | None = None) -> dt.date | None:
-        days = [d for d in self.done() if before is None or d < before]
-        return days[-1] if days else None
+        path = self._path(entity.name, f"load={folder}")
+        self._made.add(path)
+        table = f"{self._catalog_name(entity)}_{uuid.uuid4().hex[:8]}"
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in entity.schema.fields])
+        if not placed:
+            rows = rows.repartition(self.state().buckets, entity.key)
+        rows.write.format("parquet").mode("overwrite").bucketBy(self.state().buckets, entity.key).option("path", path).saveAsTable(table)
+        self.spark.sql(f"DROP TABLE {table}")
+
+    def _stored_rows(self, entity: Entity, folders: list[str]) -> DataFrame:
+        """The rows that some loads wrote, as one bucketed table with the column ``load``."""
+        name = self._catalog_name(entity)
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in entity.schema.fields)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}, load string) USING parquet PARTITIONED BY (load) "
+            f"CLUSTERED BY ({entity.key}) INTO {self.state().buckets} BUCKETS LOCATION '{self._path(entity.name)}'"
+        )
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"PARTITION (load='{x}')" for x in folders))
+        return self.spark.table(name).where(F.col("load").isin(folders))
 
     def table(self, entity: Entity, day: dt.date | None = None) -> DataFrame:
         """The stored table of ``entity`` after ``day`` (default: the last loaded day)."""
-        d = self.last_done() if day is None else day
-        return self.spark.read.schema(entity.schema).parquet(self.snapshot_path(entity, d))
+        return self._table_of(self.state(), entity, self.last_done() if day is None else day)
+
+    def table_before(self, entity: Entity, day: dt.date) -> DataFrame:
+        """The stored table as the load of ``day`` found it, or would have."""
+        return self._table_of(self.state(), entity, max((d for d in self.done() if d < day), default=None))
+
+    def _table_of(self, state: State, entity: Entity, day: dt.date | None) -> DataFrame:
+        base, loads = state.layers(day)
+        folders = [x.folder for x in ([base] if base else []) + loads]
+        if not folders:
+            return self.spark.createDataFrame([], entity.schema)
+        rows = self._stored_rows(entity, folders)
+        if len(folders) == 1:
+            return rows.drop("load")
+        places = F.create_map(*[x for i, f in enumerate(folders) for x in (F.lit(f), F.lit(i))])
+        row = F.struct(F.element_at(places, F.col("load")).alias("_place"), *entity.table_columns[1:])
+        newest = rows.groupBy(entity.key).agg(F.max(row).alias("_r")).select(entity.key, "_r.*")
+        return self._with_absences(newest, entity, [None] * bool(base) + loads)
+
+    def _with_absences(self, newest: DataFrame, entity: Entity, loads: list[Load | None]) -> DataFrame:
+        """Soft-deletes keys by the loads after the one that saw them last (``_place``)."""
+        live, dead = [], []
+        for i in range(len(loads)):
+            later = [(x.run_ts, x.opts.merge_options(entity)) for x in loads[i + 1 :]]
+            deletes = [(ts, o.restamp) for ts, o in later if o.delete_missing]
+            again = [ts for ts, restamp in deletes if restamp]
+            dead.append(F.lit(again[-1] if again else None).cast(TS))
+            live.append(F.lit(max([deletes[0][0], *again[-1:]]) if deletes else None).cast(TS))
+        place = F.col("_place") + 1
+        stamp = F.when(F.col("deleted_flg") == 0, F.element_at(F.array(*live), place)).otherwise(F.element_at(F.array(*dead), place))
+        return newest.withColumn("_gone", stamp).select(
+            *entity.table_columns[:-2],
+            F.coalesce("_gone", "update_dt").alias("update_dt"),
+            F.when(F.col("_gone").isNotNull(), F.lit(1)).otherwise(F.col("deleted_flg")).alias("deleted_flg"),
+        )
 
     def view(self, entity: Entity, day: dt.date | None = None) -> DataFrame:
         """The entity as analysts see it: every column but ``update_dt``,
         soft-deleted rows included."""
         return self.table(entity, day).drop("update_dt")
 
-    def report_rows(self, days: Iterable[dt.date] | None = None) -> DataFrame:
+    # report and blacklist
+
+    def report_rows(self, days: Iterable[dt.date] | None = None, between: tuple[str | None, str | None] | None = None) -> DataFrame:
         """The report: earlier runs' rows plus those of the given loaded days
-        (default: every day in the ledger)."""
-        days = self.done() if days is None else list(days)
-        out = self.spark.read.schema(REPORT_SCHEMA).parquet(self._path("report", "initial"))
-        if days:
-            paths = [self._path("report", f"batch_date={d.isoformat()}") for d in days]
-            part = self.spark.read.schema(REPORT_SCHEMA).parquet(*paths)
-            out = out.unionByName(part)
-        return out.select(*REPORT_COLUMNS)
+        (default: every loaded day).
+
+        With ``between``, days whose report rows all lie outside these times are not read.
+        """
+        days = set(self.done() if days is None else days)
+
+        def may_match(x: Load) -> bool:
+            return between is None or None not in (*between, *x.events) and x.events[0] <= between[1] and between[0] <= x.events[1]
+
+        paths = [self._path("report", "initial")] + [self._path("report", x.folder) for x in self.state().loads if x.day in days and may_match(x)]
+        return self.spark.read.schema(REPORT_SCHEMA).parquet(*paths).select(*REPORT_COLUMNS)
+
+    def _load_of(self, day: dt.date) -> Load:
+        return next(x for x in self.state().loads if x.day == day)
 
     def appended(self, day: dt.date) -> DataFrame:
         """The report rows that the load of one day wrote."""
-        return self.spark.read.schema(REPORT_SCHEMA).parquet(self._path("report", f"batch_date={day.isoformat()}"))
+        return self.spark.read.schema(REPORT_SCHEMA).parquet(self._path("report", self._load_of(day).folder))
 
     def blacklist(self) -> DataFrame:
         """The blacklist table: rows of every loaded day."""
-        days = self.done()
-        if not days:
+        paths = [self._path("blacklist", x.folder) for x in self.state().loads]
+        if not paths:
             return self.spark.createDataFrame([], BLACKLIST_TABLE_SCHEMA)
-        paths = [self._path("blacklist", f"batch_date={d.isoformat()}") for d in days]
         return self.spark.read.schema(BLACKLIST_TABLE_SCHEMA).parquet(*paths)
 
     # the daily load, step by step
 
-    def write_entity(self, entity: Entity, day: dt.date, extract: DataFrame, opts: LoadOptions = LoadOptions()) -> None:
-        """Merges the day's extract into one entity and writes its snapshot."""
-        prev = self.last_done(before=day)
-        merged = scd.merge_day(self.table(entity, prev), extract, entity, day, opts.merge_options(entity))
-        merged.write.mode("overwrite").parquet(self.snapshot_path(entity, day))
+    def seed(self, states: dict[str, DataFrame | None], history: DataFrame | None = None) -> None:
+        """Writes the tables as they stand before the first load.
+
+        ``states`` maps entity names to stored tables (None or missing for an
+        empty table); ``history`` is the report written by earlier runs.
+        """
+
+        def write_state(e: Entity) -> None:
+            given = states.get(e.name)
+            self._write_rows(self.spark.createDataFrame([], e.schema) if given is None else given, e, "initial")
+
+        def write_report() -> None:
+            rep = history if history is not None else self.spark.createDataFrame([], REPORT_SCHEMA)
+            rep.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(self._path("report", "initial"))
+
+        self._parallel([*[lambda e=e: write_state(e) for e in ENTITIES], write_report])
+        self._change(replace(self.state(), bases=(Base(None, "initial"),)))
 
-    def load_entities(self, day: dt.date, extract: DataFrame, opts: LoadOptions = LoadOptions()) -> None:
-        """Merges the day's extract into each entity and writes the snapshots."""
-        self._parallel([lambda e=e: self.write_entity(e, day, extract, opts) for e in ENTITIES])
+    def _opened(self, day: dt.date, opts: LoadOptions) -> Load:
+        """The load that is writing ``day``; its folders are its own, so a retry never meets leftovers."""
+        if day not in self._open:
+            self._open[day] = Load(day, f"{day}-{uuid.uuid4().hex[:8]}", opts)
+        return self._open[day]
+
+    def write_entity(self, entity: Entity, day: dt.date, extract: DataFrame, opts: LoadOptions = LoadOptions()) -> None:
+        """Merges the day's extract into one entity and writes the rows of the keys it holds."""
+        load = self._opened(day, opts)
+        rows = scd.merge_day(self.table(entity), extract, entity, day, opts.merge_options(entity), present_only=True)
+        self._write_rows(rows, entity, load.folder)
 
     def _parallel(self, steps) -> None:
         """Runs independent write steps as concurrent Spark jobs.
@@ -210,83 +267,199 @@ class Warehouse:
         failure is raised after all have finished, and the day stays
         unrecorded until every step has succeeded.
         """
-        self.done()
+        self.state()
         with ThreadPoolExecutor(max_workers=len(steps)) as pool:
             futures = [pool.submit(step) for step in steps]
         for f in futures:
             f.result()
 
-    def load_blacklist(self, day: dt.date, blacklist: DataFrame, opts: LoadOptions = LoadOptions()) -> None:
-        """Writes the day's blacklist rows, listing times truncated to dates."""
-        rows = bl.blacklist_rows(blacklist.where(F.col("batch_date") == F.lit(day)), opts.merge.run_hour)
-        rows.drop("batch_date").write.mode("overwrite").parquet(self._path("blacklist", f"batch_date={day.isoformat()}"))
+    def load_blacklist(self, day: dt.date, blacklist: DataFrame, opts: LoadOptions = LoadOptions()) -> int:
+        """Writes the day's listings, as received and with times truncated to dates; returns their number."""
+        seen = Observation()
+        received = blacklist.where(F.col("batch_date") == F.lit(day)).select("passport", "start_dt", "batch_date").observe(seen, F.count(F.lit(1)).alias("n"))
+        rows = bl.blacklist_rows(received, opts.merge.run_hour, "passport", "start_dt")
+        rows.write.mode("overwrite").parquet(self._path("blacklist", self._opened(day, opts).folder))
+        return seen.get["n"]
 
     def load_report(
-        self, day: dt.date, extract: DataFrame, blacklist: DataFrame | None = None, opts: LoadOptions = LoadOptions()
+        self, day: dt.date, extract: DataFrame, blacklist: DataFrame | None = None, opts: LoadOptions = LoadOptions(),
+        between: tuple[str | None, str | None] | None = None,
     ) -> None:
         """Appends the day's new alerts to the report.
 
         The rules read the day's raw extract; client details come from the
-        clients snapshot this day's merge wrote; only report rows of days in
-        the ledger are matched, so a retried day never sees its own rows.
+        clients table after this day's merge. Only report rows of loaded days
+        are matched, so a retried day never sees its own rows. ``between``
+        are the earliest and latest operation times of the extract, if known.
         """
+        load = self._opened(day, opts)
         ext = extract.where(F.col("batch_date") == F.lit(day))
         blk = None
         if opts.use_blacklist and blacklist is not None:
             blk = blacklist.where(F.col("batch_date") <= F.lit(day))
         latest = rules.latest_hits(rules.fraud_hits(ext, blk))
-        alerts = report.alerts(latest, self.table(CLIENTS, day), opts.merge.run_hour)
-        existing = self.report_rows([d for d in self.done() if d < day])
-        rows = report.new_alerts(alerts, existing, opts.dedup_by_rule).select(*REPORT_COLUMNS)
-        rows.write.mode("overwrite").parquet(self._path("report", f"batch_date={day.isoformat()}"))
+        clients = self._table_of(replace(self.state(), loads=(*self.state().loads, load)), CLIENTS, day)
+        alerts = report.alerts(latest, clients, opts.merge.run_hour)
+        rows = report.new_alerts(alerts, self.report_rows(between=between), opts.dedup_by_rule).select(*REPORT_COLUMNS)
+        seen = Observation()
+        ends = [f("event_dt").cast("string").alias(n) for f, n in ((F.min, "first"), (F.max, "last"))]
+        rows.observe(seen, *ends).write.mode("overwrite").parquet(self._path("report", load.folder))
+        self._open[day] = replace(load, events=(seen.get["first"], seen.get["last"]))
 
     def mark_done(self, day: dt.date, opts: LoadOptions = LoadOptions()) -> None:
-        """Records the day as loaded; the last write of a load."""
-        row = self.spark.range(1).select(
-            F.lit(day).alias("batch_date"), at_hour(F.lit(day), opts.merge.run_hour).alias("run_ts")
-        )
-        row.write.mode("overwrite").parquet(self._path("ledger", f"batch_date={day.isoformat()}"))
-        self._done = None
+        """Records the day as loaded; the last step of a load."""
+        state = self.state()
+        self._change(replace(state, loads=(*state.loads, self._opened(day, opts))))
+        del self._open[day]
+
+    def _with_base(self, state: State) -> State:
+        """Adds whole tables as of the last day if many loads were written since the last ones."""
+        last = state.loads[-1]
+        if len(state.layers(last.day)[1]) < self.compact_after:
+            return state
+        base = Base(last.day, f"{last.folder}-base")
+        self._parallel([lambda e=e: self._write_rows(self._table_of(state, e, last.day), e, base.folder, placed=True) for e in ENTITIES])
+        return replace(state, bases=(*state.bases, base))
+
+    def _receive(self, day: dt.date, extract: DataFrame, blacklist: DataFrame, opts: LoadOptions) -> tuple[DataFrame, tuple[int, int], tuple[str | None, str | None]]:
+        """Stores the day's extract, counting it on the way.
+
+        Returns its operations, the numbers of operations and listings, and the
+        earliest and latest operation time.
+        """
+        path, seen = self._path("extracts", self._opened(day, opts).folder), Observation()
+        self._made.add(path)
+        rows = extract.where(F.col("batch_date") == F.lit(day)).select(*[F.col(f.name).cast(f.dataType) for f in OPERATIONS.fields])
+        ends = [f("date").cast("string").alias(n) for f, n in ((F.min, "first"), (F.max, "last"))]
+        counted = rows.observe(seen, F.count(F.lit(1)).alias("n"), *ends)
+        listings: list[int] = []
+        self._parallel([lambda: counted.write.parquet(path), lambda: listings.append(self.load_blacklist(day, blacklist, opts))])
+        return self.spark.read.schema(OPERATIONS).parquet(path), (seen.get["n"], listings[0]), (seen.get["first"], seen.get["last"])
+
+    def _check_complete(self, day: dt.date, announced: Announced, received: tuple[int, int]) -> None:
+        """Refuses a day of which less arrived than announced, and stores why."""
+        found = [
+            (day, kind, want, got, "no row count was announced" if want is None else f"{want - got} rows are missing" if got < want else None)
+            for kind, want, got in zip(("operations", "listings"), announced, received)
+        ]
+        if any(reason for *_, reason in found):
+            self.spark.createDataFrame(found, REFUSALS).coalesce(1).write.mode("append").parquet(self._path("refused"))
+            raise CutOffExtract("; ".join(f"{day}, {kind}: {reason}" for _, kind, _, _, reason in found if reason))
+
+    def refusals(self) -> DataFrame:
+        """Every refusal of a day: per kind of file what was announced and what arrived, and the reason where too little did."""
+        if not path_exists(self.spark, self._path("refused")):
+            return self.spark.createDataFrame([], REFUSALS)
+        return self.spark.read.schema(REFUSALS).parquet(self._path("refused"))
 
     def daily_load(
-        self,
-        day: str | dt.date,
-        extract: DataFrame,
-        blacklist: DataFrame,
-        opts: LoadOptions = LoadOptions(),
+        self, day: str | dt.date, extract: DataFrame, blacklist: DataFrame, opts: LoadOptions = LoadOptions(), announced: Announced | None = None
     ) -> DataFrame:
         """Loads one day and returns the rows it appended to the report.
 
-        A day already in the ledger is not loaded again and appends nothing.
+        A day already loaded is not loaded again and appends nothing. With
+        ``announced``, a day that arrived cut off raises ``CutOffExtract`` and
+        changes no table: loading it would soft-delete every key of the missing
+        part. A day before the last loaded one is put in its place by ``reload``.
         """
         d = day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
-        self._done = None
+        self.refresh()
         if d in self.done():
             return self.spark.createDataFrame([], REPORT_SCHEMA)
-        # One day's rows feed six readers; keep them for the length of the
-        # load. Lost blocks are recomputed from the source, so an executor
-        # loss costs a re-read, not the load.
-        ext = extract.where(F.col("batch_date") == F.lit(d)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            steps = [lambda e=e: self.write_entity(e, d, ext, opts) for e in ENTITIES]
-            steps.append(lambda: self.load_blacklist(d, blacklist, opts))
-            self._parallel(steps)
-            self.load_report(d, ext, blacklist, opts)
-        finally:
-            ext.unpersist()
-        self.mark_done(d, opts)
+        if self.done() and d < self.last_done():
+            self.reload(d, extract, blacklist, opts, announced)
+            return self.appended(d)
+        self._open.pop(d, None)
+        ext, received, between = self._receive(d, extract, blacklist, opts)
+        if announced is not None:
+            self._check_complete(d, announced, received)
+        self._open[d] = replace(self._open[d], received=received)
+        self._parallel([lambda e=e: self.write_entity(e, d, ext, opts) for e in ENTITIES])
+        self.load_report(d, ext, blacklist, opts, between)
+        state = self.state()
+        self._change(self._with_base(replace(state, loads=(*state.loads, self._open.pop(d)))))
         return self.appended(d)
 
     def load_all(
-        self,
-        extract: DataFrame,
-        blacklist: DataFrame,
-        days: Sequence[dt.date],
-        opts: LoadOptions = LoadOptions(),
+        self, extract: DataFrame, blacklist: DataFrame, days: Sequence[dt.date], opts: LoadOptions = LoadOptions(),
+        announced: Mapping[dt.date, Announced] | None = None, keep: int | None = None,
     ) -> DataFrame:
-        """Loads every day not yet in the ledger, in date order; returns the report."""
+        """Loads every day not yet in the ledger, in date order; returns the report.
+
+        With ``announced``, days that arrived cut off are refused and stay open,
+        and the others load all the same. With ``keep``, tables stay readable
+        as of that many days only.
+        """
         done = set(self.done())
         for d in sorted(days):
             if d not in done:
-                self.daily_load(d, extract, blacklist, opts)
+                try:
+                    self.daily_load(d, extract, blacklist, opts, None if announced is None else announced.get(d, (None, None)))
+                except CutOffExtract:
+                    continue
+                if keep:
+                    self.keep_days(keep)
         return self.report_rows()
+
+    def load_waiting(self, extract: DataFrame, blacklist: DataFrame, days: Sequence[dt.date], opts: LoadOptions = LoadOptions(), patience: float = 300) -> None:
+        """Loads ``days`` together with other loaders of the same warehouse, each day once and in date order.
+
+        A day is loaded by whoever claims it. If that loader gives no sign of
+        life for ``patience`` seconds, another takes the day over and redoes it.
+        """
+        while True:
+            self.refresh()
+            waiting = sorted(set(days) - set(self.done()))
+            if not waiting:
+                return
+            claim = claim_next(self.spark, self.root, self.state().version, patience)
+            if claim is None:
+                continue
+            with claim:
+                try:
+                    self.daily_load(waiting[0], extract, blacklist, opts)
+                except LoadedMeanwhile:  # this loader was so slow that another took over
+                    continue
+
+    # going back
+
+    def reload(self, day: dt.date, extract: DataFrame, blacklist: DataFrame, opts: LoadOptions = LoadOptions(), announced: Announced | None = None) -> None:
+        """Loads ``day`` anew, and every later day again from its stored extract.
+
+        Afterwards the warehouse is as if this extract had been there from the
+        start. Until then readers see the old tables and report; these stay
+        readable for those who hold them. Days before ``day`` stay as they are.
+        """
+        self.refresh()
+        now = self.state()
+        again = Warehouse(self.spark, self.root, self.compact_after)
+        again._state, again._draft = now.before(day), True
+        listings = [self._path("blacklist", x.folder) for x in now.loads if x.day != day]
+        known = blacklist.where(F.col("batch_date") == F.lit(day)).select(LISTINGS.names)
+        if listings:
+            known = known.unionByName(self.spark.read.schema(LISTINGS).parquet(*listings))
+        again.daily_load(day, extract, known, opts, announced)
+        for x in now.loads:
+            if x.day > day:
+                again.daily_load(x.day, self.spark.read.schema(OPERATIONS).parquet(self._path("extracts", x.folder)), known, x.opts)
+        self._made |= again._made
+        self._change(again.state())
+
+    def keep_days(self, count: int) -> None:
+        """Keeps the entity tables readable as of the ``count`` latest days, and no longer as of earlier ones.
+
+        Rows that no kept day needs are removed at the next call, so that
+        readers who began before can finish. Only folders written by this
+        object are ever removed. Report and blacklist keep all their rows.
+        """
+        state = self.state()
+        if len(state.loads) < count:
+            return
+        state = replace(state, oldest=state.days[-count])
+        needed = {x.folder for d in state.days[-count:] for part in [state.layers(d)] for x in [part[0], *part[1]] if x}
+        self._change(replace(state, bases=tuple(b for b in state.bases if b.folder in needed)))
+        spare = {p for p in self._made if p.rsplit("/", 1)[-1].removeprefix("load=") not in needed}
+        for path in spare & self._retired:
+            remove_folder(self.spark, path)
+            self._made.remove(path)
+        self._retired = spare
