@@ -38,7 +38,7 @@ from cardwatch.schemas import (
 )
 from cardwatch.sources import manifest
 from cardwatch.sources.tables import file_token_date, read_table, typed_blacklist, typed_transactions, write_staged
-from cardwatch.sources.workbooks import decode_files, store_faults
+from cardwatch.sources.workbooks import column_losses, store_decoded
 
 FIRST_DAY = "2020-05-01"
 
@@ -477,20 +477,27 @@ def ingest_blacklist(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def decode_workbooks(spark: SparkSession, tables: str) -> DataFrame:
-    """Operation rows decoded from the workbooks of ``workbook_files``; unreadable files and bad cells are listed in a table of their own."""
+    """Operation rows decoded from the workbooks of ``workbook_files``; unreadable files and bad cells are stored beside them."""
     files = dated_workbooks(read_table(spark, tables, "workbook_files"), TRANSACTIONS_PREFIX)
-    store_faults(files, TRANSACTION_EXTRACT_SCHEMA, scratch_root(spark, "faults"))
-    return typed_transactions(decode_files(files, TRANSACTION_EXTRACT_SCHEMA))
+    rows, _ = store_decoded(files, TRANSACTION_EXTRACT_SCHEMA, scratch_root(spark, "workbooks"))
+    return typed_transactions(rows)
 
 
 def decode_blacklist_workbooks(spark: SparkSession, tables: str) -> DataFrame:
-    """Listings decoded from the workbooks of ``workbook_files``; unreadable files and bad cells are listed in a table of their own."""
+    """Listings decoded from the workbooks of ``workbook_files``; unreadable files and bad cells are stored beside them."""
     files = dated_workbooks(read_table(spark, tables, "workbook_files"), BLACKLIST_PREFIX)
-    store_faults(files, BLACKLIST_EXTRACT_SCHEMA, scratch_root(spark, "faults"))
-    rows = decode_files(files, BLACKLIST_EXTRACT_SCHEMA)
+    rows, _ = store_decoded(files, BLACKLIST_EXTRACT_SCHEMA, scratch_root(spark, "workbooks"))
     return rows.select("passport", "start_dt", file_token_date("source_file", BLACKLIST_PREFIX).alias("batch_date"), "source_file")
 
 
+def workbook_losses(spark: SparkSession, tables: str) -> DataFrame:
+    """What each landed workbook loses when it is read, per column, so that its sender can mend it before the load."""
+    files = read_table(spark, tables, "workbook_files")
+    kinds = ((TRANSACTIONS_PREFIX, TRANSACTION_EXTRACT_SCHEMA), (BLACKLIST_PREFIX, BLACKLIST_EXTRACT_SCHEMA))
+    found = [column_losses(dated_workbooks(files, prefix), schema) for prefix, schema in kinds]
+    return found[0].unionByName(found[1])
+
+
 def extract_completeness(spark: SparkSession, tables: str) -> DataFrame:
     """Per extract file, the rows announced and received; a cut-off file would delete every key it lacks."""
     named = [read_table(spark, tables, t).select("source_file") for t in ("txn_extract", "blacklist_extract")]

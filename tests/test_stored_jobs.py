@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,11 +29,14 @@ def test_listing_from_a_day_without_operations_raises_an_alert(spark):
     assert analytics.all_alerts(fresh, None, [DAY], listed).count() == 1
 
 
-def test_load_restarts_after_its_first_ledger_write_stopped(spark):
-    wh = Warehouse(spark, scratch_root(spark))
+def test_a_ledger_entry_that_was_not_finished_counts_for_nothing(spark):
+    root = scratch_root(spark)
+    os.makedirs(f"{root.removeprefix('file:')}/ledger")
+    with open(f"{root.removeprefix('file:')}/ledger/_made-up", "w") as f:
+        f.write('{"buckets"')
+    wh = Warehouse(spark, root)
     wh.seed({CLIENTS.name: jobs.state(spark, tables("sf0.001"), CLIENTS)})
-    spark.range(0).select(F.lit(DAY).alias("batch_date")).write.parquet(f"{wh.root}/ledger")
-    assert wh.done() == []
+    assert wh.done() == [] and Warehouse(spark, root).table(CLIENTS).count() > 0
 
 
 def test_staging_again_changes_nothing_and_surplus_rows_stop_the_stream(spark):
