@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import blacklist as bl
-from cardwatch.operators import history, quality, report, rules, scd
+from cardwatch.operators import history, investigation, quality, report, rules, scd
 from cardwatch.operators.latest import latest_rows
 from cardwatch.plans import analytics
 from cardwatch.plans.landing import dated_workbooks, load_workbooks
@@ -403,6 +403,23 @@ def report_alert_latency(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def alert_operations(spark: SparkSession, tables: str) -> DataFrame:
+    """The operations behind every alert of a whole replay, with card, terminal and amount."""
+    ext = extract(spark, tables)
+    alerts = analytics.appended_rows(ext, state(spark, tables, CLIENTS), history_report(spark, tables), analytics.batch_schedule(ext))
+    return investigation.alert_operations(alerts, ext)
+
+
+def compromised_terminals(spark: SparkSession, tables: str) -> DataFrame:
+    """Terminals where many cards were used before they were first misused."""
+    return investigation.compromised_terminals(extract(spark, tables))
+
+
+def late_blacklist_hits(spark: SparkSession, tables: str) -> DataFrame:
+    """Operations with a blocked passport that every daily run missed."""
+    return investigation.late_blacklist_hits(extract(spark, tables), blacklist_extract(spark, tables))
+
+
 def report_scan(spark: SparkSession, tables: str) -> DataFrame:
     """The whole stored report, oldest report first."""
     return history_report(spark, tables).orderBy("report_dt", "event_dt")

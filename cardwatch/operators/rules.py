@@ -89,8 +89,13 @@ def _account_order() -> Window:
     )
 
 
+def _operation() -> Column:
+    """An operation as analysts look it up."""
+    return F.struct("trans_id", F.col("date").alias("trans_date"), "card", "terminal", "city", "amount", "oper_result").alias("_op")
+
+
 def city_hop_pairs(
-    extract: DataFrame, limit_minutes: int = 60, bucket_minutes: int | None = None
+    extract: DataFrame, limit_minutes: int = 60, bucket_minutes: int | None = None, operations: bool = False
 ) -> DataFrame:
     """Rule 3 pairs: consecutive successes of one account in different cities.
 
@@ -98,14 +103,16 @@ def city_hop_pairs(
     trans_id and amount descending; declines are dropped first, so they
     never separate a pair. A pair hits when both cities are known and differ
     as exact text and the second operation is less than ``limit_minutes`` + 1
-    minutes after the first. Returns both operations of each hitting pair.
+    minutes after the first. Returns both operations of each hitting pair;
+    with ``operations``, also as whole rows in an array of that name.
     """
+    op = [_operation()] if operations else []
     limit = (limit_minutes + 1) * _MICROS_PER_MINUTE
     ok = extract.where(is_success() & F.col("date").isNotNull() & F.col("account").isNotNull()).select(
-        "batch_date", "account", "trans_id", "date", "amount", "city", "client", "oper_result"
+        "batch_date", "account", "trans_id", "date", "amount", "city", "client", "oper_result", *op
     )
     w = _account_order()
-    nxt = F.lead(F.struct("trans_id", "date", "city")).over(w)
+    nxt = F.lead(F.struct("trans_id", "date", "city", *["_op"] * operations)).over(w)
     paired = _bucketed(ok, limit, bucket_minutes and bucket_minutes * _MICROS_PER_MINUTE).withColumn("_next", nxt)
     gap = _micros(F.col("date"), F.col("_next.date"))
     hits = paired.where(
@@ -126,6 +133,7 @@ def city_hop_pairs(
         F.floor(gap / F.lit(_MICROS_PER_MINUTE)).cast("int").alias("minutes"),
         "client",
         F.col("_next.date").alias("event_dt"),
+        *[F.array("_op", "_next._op").alias("operations")] * operations,
     ).distinct()
 
 
@@ -136,7 +144,7 @@ def city_hop(extract: DataFrame, limit_minutes: int = 60, bucket_minutes: int |
 
 
 def probe_runs(
-    extract: DataFrame, declines: int = 3, limit_minutes: int = 20, bucket_minutes: int | None = None
+    extract: DataFrame, declines: int = 3, limit_minutes: int = 20, bucket_minutes: int | None = None, operations: bool = False
 ) -> DataFrame:
     """Rule 4 runs: ``declines`` declines then a success, amounts falling.
 
@@ -145,15 +153,17 @@ def probe_runs(
     consecutive rows: declines then a success, every amount known and
     strictly lower than the one before, the last less than ``limit_minutes``
     + 1 minutes after the first. A longer run of declines matches only
-    through its last ones, and a row of any other result breaks the run.
+    through its last ones, and a row of any other result breaks the run. With
+    ``operations``, the rows of the run are also given whole, in an array of that name.
     """
+    op = [_operation()] if operations else []
     limit = (limit_minutes + 1) * _MICROS_PER_MINUTE
     rows = extract.where(F.col("date").isNotNull() & F.col("account").isNotNull()).select(
-        "batch_date", "account", "trans_id", "date", "amount", "oper_result", "client", "city"
+        "batch_date", "account", "trans_id", "date", "amount", "oper_result", "client", "city", *op
     )
     w = _account_order()
     cols = {
-        f"_r{k}": F.lead(F.struct("trans_id", "date", "amount", "oper_result"), k).over(w)
+        f"_r{k}": F.lead(F.struct("trans_id", "date", "amount", "oper_result", *["_op"] * operations), k).over(w)
         for k in range(1, declines + 1)
     }
     runs = _bucketed(rows, limit, bucket_minutes and bucket_minutes * _MICROS_PER_MINUTE).withColumns(cols)
@@ -176,6 +186,7 @@ def probe_runs(
         F.floor(gap / F.lit(_MICROS_PER_MINUTE)).cast("int").alias("minutes"),
         "client",
         last["date"].alias("event_dt"),
+        *[F.array("_op", *[f"_r{k}._op" for k in range(1, declines + 1)]).alias("operations")] * operations,
     ).distinct()
 
 
@@ -225,6 +236,31 @@ def blocked_passport(extract: DataFrame, blacklist: DataFrame) -> DataFrame:
     )
 
 
+def _validity_hits(extract: DataFrame) -> DataFrame:
+    """The operations that break rules 1 or 2, once per rule (``rule``)."""
+    ok = extract.where(is_success() & F.col("date").isNotNull())
+    tags = F.array_compact(F.array(
+        F.when(F.col("passport_valid_to").isNotNull() & _after_day_start(F.col("date"), F.col("passport_valid_to")), F.lit(1)),
+        F.when(F.col("account_valid_to").isNotNull() & _after_day_start(F.col("date"), F.col("account_valid_to")), F.lit(2)),
+    ))
+    return ok.select("*", F.explode(tags).alias("rule"))
+
+
+def hit_operations(extract: DataFrame) -> DataFrame:
+    """The operations behind the hits of rules 1 to 4: ``batch_date``, ``rule``,
+    ``client``, ``event_dt`` of the hit, and the operation's own columns.
+
+    A city hop has two, a probing run four; equal rows are given once.
+    """
+    hit = ["batch_date", "rule", "client", "event_dt", "operations"]
+    parts = [
+        _validity_hits(extract).withColumns({"event_dt": F.col("date"), "operations": F.array(_operation())}).select(hit),
+        city_hop_pairs(extract, operations=True).withColumn("rule", F.lit(3)).select(hit),
+        probe_runs(extract, operations=True).withColumn("rule", F.lit(4)).select(hit),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).select(*hit[:-1], F.inline("operations")).distinct()
+
+
 def fraud_hits(
     extract: DataFrame,
     blacklist: DataFrame | None = None,
@@ -239,12 +275,7 @@ def fraud_hits(
     breaks. When ``blacklist`` is given, blocked-passport hits are added as
     rule 1.
     """
-    ok = extract.where(is_success() & F.col("date").isNotNull())
-    tags = F.array_compact(F.array(
-        F.when(F.col("passport_valid_to").isNotNull() & _after_day_start(F.col("date"), F.col("passport_valid_to")), F.lit(1)),
-        F.when(F.col("account_valid_to").isNotNull() & _after_day_start(F.col("date"), F.col("account_valid_to")), F.lit(2)),
-    ))
-    validity = ok.select("batch_date", F.col("date").alias("event_dt"), "client", F.explode(tags).alias("rule"))
+    validity = _validity_hits(extract).select("batch_date", F.col("date").alias("event_dt"), "client", "rule")
     parts = [
         (city_hop(extract, city_minutes), 3),
         (amount_probing(extract, probe_declines, probe_minutes), 4),

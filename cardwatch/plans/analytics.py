@@ -34,7 +34,7 @@ def batch_schedule(extract: DataFrame) -> list[dt.date]:
 
 
 def alert_columns(df: DataFrame, run_hour: int = 23) -> DataFrame:
-    """Report columns from hits joined to client details, plus batch_date."""
+    """Report columns from hits joined to client details, plus batch_date and the hit's client and rule."""
     return df.select(
         "batch_date",
         "event_dt",
@@ -43,6 +43,8 @@ def alert_columns(df: DataFrame, run_hour: int = 23) -> DataFrame:
         "phone",
         report.fraud_label(F.col("rule")).alias("event_type"),
         at_hour(F.col("batch_date"), run_hour).alias("report_dt"),
+        "client",
+        "rule",
     )
 
 
