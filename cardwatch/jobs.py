@@ -667,3 +667,12 @@ def stream_rule_hits(spark: SparkSession, tables: str, root: str | None = None,
     staged = f"{work}/staged"
     loader.stage(extract(spark, tables), None, staged)
     return loader.stream_rule_hits(spark, staged, work, files_per_trigger)
+
+
+def live_fraud_hits(spark: SparkSession, tables: str, root: str | None = None, files_per_trigger: int = 4) -> DataFrame:
+    """The hits of the four report rules once all operations have arrived as a stream."""
+    from cardwatch.streaming import live, loader
+
+    work = root or scratch_root(spark, "live-hits")
+    loader.stage(extract(spark, tables), None, f"{work}/staged")
+    return live.watch(loader.arrivals(spark, f"{work}/staged", ("transactions",), files_per_trigger), work)

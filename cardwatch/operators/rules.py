@@ -236,7 +236,7 @@ def blocked_passport(extract: DataFrame, blacklist: DataFrame) -> DataFrame:
     )
 
 
-def _validity_hits(extract: DataFrame) -> DataFrame:
+def validity_hits(extract: DataFrame) -> DataFrame:
     """The operations that break rules 1 or 2, once per rule (``rule``)."""
     ok = extract.where(is_success() & F.col("date").isNotNull())
     tags = F.array_compact(F.array(
@@ -254,7 +254,7 @@ def hit_operations(extract: DataFrame) -> DataFrame:
     """
     hit = ["batch_date", "rule", "client", "event_dt", "operations"]
     parts = [
-        _validity_hits(extract).withColumns({"event_dt": F.col("date"), "operations": F.array(_operation())}).select(hit),
+        validity_hits(extract).withColumns({"event_dt": F.col("date"), "operations": F.array(_operation())}).select(hit),
         city_hop_pairs(extract, operations=True).withColumn("rule", F.lit(3)).select(hit),
         probe_runs(extract, operations=True).withColumn("rule", F.lit(4)).select(hit),
     ]
@@ -275,7 +275,7 @@ def fraud_hits(
     breaks. When ``blacklist`` is given, blocked-passport hits are added as
     rule 1.
     """
-    validity = _validity_hits(extract).select("batch_date", F.col("date").alias("event_dt"), "client", "rule")
+    validity = validity_hits(extract).select("batch_date", F.col("date").alias("event_dt"), "client", "rule")
     parts = [
         (city_hop(extract, city_minutes), 3),
         (amount_probing(extract, probe_declines, probe_minutes), 4),
