@@ -37,9 +37,9 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_contamination(spark: SparkSession, tables: str) -> DataFrame:
-    """The share of benchmark passages in every document, with a digest of the items found."""
+    """The share of benchmark passages in every document, with a digest of the items found, and items nearly found."""
     found = contamination(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
-    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated", "near_item_ids")
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:

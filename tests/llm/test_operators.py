@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cardwatch.llm.archives import payload_digest, read_packages, write_packages, zip_members
 from cardwatch.llm.boilerplate import without_boilerplate
 from cardwatch.llm.components import components
-from cardwatch.llm.contamination import build_index, contamination, lookup_terms, proximity_matches
+from cardwatch.llm.contamination import contamination
 from cardwatch.llm.licenses import license_notices
 from cardwatch.llm.mixing import mix_copies, mixed
 from cardwatch.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
@@ -105,16 +105,18 @@ def test_contamination_equals_a_window_search(spark, docs):
                     ids |= who
         want[i] = (len(w), len(hit), len(ids), sorted(ids), bool(hit))
     table = spark.createDataFrame(items, "item_id long, text string")
-    assert {r.doc_id: tuple(r)[1:] for r in contamination(docs, table).collect()} == want
+    assert {r.doc_id: tuple(r)[1:6] for r in contamination(docs, table).collect()} == want
     assert not any(r.contaminated for r in contamination(docs, table.limit(0)).collect())
 
 
-def test_proximity_matches_ignore_order(spark):
-    docs = spark.createDataFrame([(1, "x c b a rare d e y"), (2, "rare z z z z")], "doc_id long, text string")
-    items = spark.createDataFrame([(7, "a b c rare d e")], "item_id long, text string")
-    lookups = lookup_terms(items, docs)
-    found = proximity_matches(build_index(docs, lookups), lookups).collect()
-    assert {r.doc_id for r in found} == {1}
+def test_proximity_matches_ignore_order_and_changed_words(spark):
+    item = "a b c rare d e f g h i j k l m n".split()
+    changed = ["other" if w == "rare" else w for w in item]
+    texts = ["x c b a rare d e y", "rare z z z z", " ".join(["z", *changed, "z"]), "n m l k j i", None, "q " * 30_000 + " ".join(item)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, "a b c rare d e"), (8, " ".join(item)), (9, "rare")], "item_id long, text string")
+    got = {r.doc_id: (r.item_ids, r.near_item_ids, r.n_hit) for r in contamination(docs, items).collect()}
+    assert got == {0: (["9"], ["7"], 1), 1: (["9"], [], 1), 2: (["8"], ["7"], 11), 3: ([], [], 0), 4: ([], [], 0), 5: (["7", "8", "9"], [], 15)}
 
 
 def test_mix_meets_targets_and_limits(docs):
