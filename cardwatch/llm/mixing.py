@@ -106,17 +106,12 @@ def _whole_copies(rated: DataFrame, limit: int) -> DataFrame:
     return rated.groupBy("s", "source_size", "target").agg(rounded.alias("done")).select("s", "source_size", "target", F.inline("done"))
 
 
-def mix_copies(docs: DataFrame, weights: list[float], share: float = 1.5, limit: int = 2) -> DataFrame:
-    """How many copies of each document bring its source to its target.
+def _sized(docs: DataFrame, *more: Column) -> DataFrame:
+    return docs.select("doc_id", F.col("source").cast("string").alias("source"), size_in_words(F.col("text")).alias("size"), *more)
 
-    ``docs`` needs ``doc_id``, ``text`` and ``source``. Returns ``doc_id``,
-    ``size`` (words), ``source_size``, ``target``, ``taken`` (words of all
-    copies) and ``copies``, at most ``limit``. A NULL source is a source, the
-    last in order. A NULL or empty text has size 0. Documents of equal size
-    are told apart by a hash of their id, so repeated runs agree. An empty
-    table gives an empty result.
-    """
-    sizes = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"), size_in_words(F.col("text")).alias("size")), "sizes")
+
+def _planned(sizes: DataFrame, weights: list[float], share: float, limit: int) -> DataFrame:
+    """``total``, the copies of all documents of each source (``s``) and size (``z``), with their number and the source's target."""
     counts = stored(sizes.groupBy("source", "size").agg(F.count("*").alias("docs")), "counts")
     sources = counts.groupBy("source").agg(F.sum(F.col("size") * F.col("docs")).alias("source_size"))
     weighted = repeating_weights(counts, weights).withColumnRenamed("source", "s")
@@ -126,16 +121,36 @@ def mix_copies(docs: DataFrame, weights: list[float], share: float = 1.5, limit:
     known = sources.withColumnRenamed("source", "s").join(tilt, F.col("s").eqNullSafe(F.col("of")), "left").drop("of", "weight")
     rate = F.when(F.col("full"), F.lit(float(limit))).otherwise(F.coalesce(_rate(F.col("m"), float(limit)), F.lit(1.0)))
     rated = counts.join(known, F.col("source").eqNullSafe(F.col("s"))).select("s", "source_size", "target", "size", "docs", rate.alias("rate"))
-    whole = stored(_whole_copies(rated, limit), "copies")
+    return stored(_whole_copies(rated, limit), "copies")
 
+
+def _dealt(sized: DataFrame, planned: DataFrame) -> DataFrame:
+    """Adds each row's own ``copies`` of the total that its source and size get."""
     order = F.xxhash64("doc_id")
-    each = numbered(sizes, ["source", "size"], order, [order, F.col("doc_id")], "i").join(whole, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")))
-    copies = F.expr("cast((i + 1) * total div docs - i * total div docs as int)")
-    return each.withColumn("copies", copies).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+    each = numbered(sized, ["source", "size"], order, [order, F.col("doc_id")], "i").join(planned, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")))
+    return each.withColumn("copies", F.expr("cast((i + 1) * total div docs - i * total div docs as int)"))
+
+
+def mix_copies(docs: DataFrame, weights: list[float], share: float = 1.5, limit: int = 2) -> DataFrame:
+    """How many copies of each document bring its source to its target.
+
+    ``docs`` needs ``doc_id``, ``text`` and ``source``. Returns ``doc_id``,
+    ``size`` (words), ``source_size``, ``target``, ``taken`` (words of all
+    copies) and ``copies``, at most ``limit``. A NULL source is a source, the
+    last in order. A NULL or empty text has size 0. Documents of equal size
+    are told apart by a hash of their id, so repeated runs agree. An empty
+    table gives an empty result.
+    """
+    sizes = stored(_sized(docs), "sizes")
+    dealt = _dealt(sizes, _planned(sizes, weights, share, limit))
+    return dealt.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
 def mixed(docs: DataFrame, weights: list[float], share: float = 1.5, limit: int = 2) -> DataFrame:
-    """``docs`` with every document repeated, or left out, as ``mix_copies`` says; columns stay as they are."""
-    taken = mix_copies(docs, weights, share, limit).where("copies > 0").select(F.col("doc_id").alias("__id"), F.col("copies").alias("__copies"))
-    repeated = docs.join(taken.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("__id")))
-    return repeated.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(docs.columns)
+    """``docs`` with every row repeated, or left out, by the plan of ``mix_copies``; columns stay as they are.
+
+    Rows that share an id, or have none, are dealt their copies one by one.
+    """
+    planned = _planned(stored(_sized(docs), "sizes"), weights, share, limit)
+    dealt = _dealt(_sized(docs, F.struct(*docs.columns).alias("__doc")), planned).where("copies > 0")
+    return dealt.select("__doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("__doc.*")
