@@ -11,7 +11,7 @@ from cardwatch.llm.archives import read_packages, write_packages
 from cardwatch.llm.boilerplate import without_boilerplate
 from cardwatch.llm.contamination import contamination
 from cardwatch.llm.languages import languages_of
-from cardwatch.llm.licenses import license_notices
+from cardwatch.llm.licenses import license_texts
 from cardwatch.llm.mixing import mix_copies
 from cardwatch.llm.near_duplicates import near_duplicate_groups
 from cardwatch.llm.quality import quality_scores
@@ -24,6 +24,7 @@ from cardwatch.sources.tables import read_table
 #: Relative weights that sources get in turn, in order of their names.
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
 SHARDS = 24
+CONTEXT_TOKENS = 512
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
@@ -60,9 +61,9 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
-    """Exact token counts of every document, and whether it exceeds a context of 512 tokens."""
-    counts = token_counts(read_table(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+    """Exact token counts of every document, whether it exceeds a context of 512 tokens, and how many characters fit."""
+    counts = token_counts(read_table(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), budget=CONTEXT_TOKENS)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"), "n_fitting")
 
 
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,8 +82,8 @@ def documents_without_boilerplate(spark: SparkSession, tables: str) -> DataFrame
 
 
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
-    """Every line of the documents that is a licence notice."""
-    return license_notices(read_table(spark, tables, "documents"))
+    """Every licence text and notice in the documents, with its place."""
+    return license_texts(read_table(spark, tables, "documents"))
 
 
 def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 #: Pieces, and token pairs, that a task remembers before it starts anew.
 REMEMBERED = 600_000
 _NEVER = 1 << 30
+#: Cutting a text changes the tokens of no more pieces than these before the cut.
+_SLACK = 4
 
 # Letters, numbers and white space of the code points up to U+024F.
 _L, _N, _S = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", "\\t-\\r \u0085 "
@@ -38,7 +42,10 @@ def _byte_names() -> dict[int, str]:
 
 
 class PrefixCounter(dict):
-    """Token counts by piece; a missing piece is counted when asked for."""
+    """Token counts by piece; a missing piece is counted when asked for.
+
+    ``tables`` keeps the counts of every prefix of these pieces.
+    """
 
     def __init__(self, definition: str):
         super().__init__()
@@ -55,6 +62,7 @@ class PrefixCounter(dict):
         self.specials = re.compile("|".join(map(re.escape, specials))) if specials else None
         self.library = Tokenizer.from_str(definition).pre_tokenizer
         self.neighbours: dict[tuple[str, ...], bool] = {}
+        self.tables: dict[str, array] = {}
 
     def _merges_to(self, tokens: tuple[str, ...]) -> bool:
         """Whether merging the single bytes of these tokens ends in just these tokens."""
@@ -98,9 +106,16 @@ class PrefixCounter(dict):
     def __missing__(self, piece: str) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        n = self[piece] = self.by_byte(piece)[-1]
+            self.tables.clear()
+        table = self.tables[piece] = array("i", self.by_byte(piece))
+        n = self[piece] = table[-1]
         return n
 
+    def table(self, piece: str) -> array:
+        """The stored token count of every prefix of a piece, by its length in UTF-8 bytes."""
+        self[piece]
+        return self.tables[piece]
+
     def pieces(self, text: str) -> list[str]:
         """The pieces that tokens of ``text`` stay within."""
         if _BEYOND.search(text) is None:
@@ -119,7 +134,7 @@ class PrefixCounter(dict):
             plain = text[at : found.start() if found else len(text)]
             base, done, before = counts[-1], 0, ""
             for piece in self.pieces(plain):
-                by_byte = self.by_byte(piece)
+                by_byte = self.table(piece)
                 size = 0
                 for i, c in enumerate(piece, 1):
                     size += len(c.encode("utf-8", "surrogatepass"))
@@ -138,13 +153,37 @@ class PrefixCounter(dict):
                 at = found.end()
         return counts
 
+    def longest_within(self, text: str, budget: int) -> int:
+        """Characters of the longest prefix of ``text`` that has at most ``budget`` tokens.
+
+        Whole pieces are skipped by their stored counts; prefixes are looked
+        up one by one only around the piece that goes beyond the budget.
+        """
+        ends, counts, at = [0], [0], 0
+        for found in [*(self.specials.finditer(text) if self.specials else ()), None]:
+            for piece in self.pieces(text[at : found.start() if found else len(text)]):
+                ends.append(ends[-1] + len(piece))
+                counts.append(counts[-1] + self[piece])
+            if found:
+                at = found.end()
+                ends.append(at)
+                counts.append(counts[-1] + 1)
+            if counts[-1] > budget + _SLACK:
+                break
+        if counts[-1] <= budget and ends[-1] == len(text):
+            return len(text)
+        first = max(0, bisect_left(counts, budget) - _SLACK)
+        last = min(len(ends) - 1, bisect_right(counts, budget + _SLACK))
+        near = self.by_character(text[ends[first] : ends[last]])
+        return ends[first] + max(i for i, n in enumerate(near) if counts[first] + n <= budget)
+
 
 @lru_cache(maxsize=2)
 def _counter(definition: str) -> PrefixCounter:
     return PrefixCounter(definition)
 
 
-def _counted(batches: Iterator[pa.RecordBatch], definition, prefixes: bool) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], definition, prefixes: bool, budget: int | None) -> Iterator[pa.RecordBatch]:
     counter = _counter(definition.value)
     for batch in batches:
         texts = [t or "" for t in batch.column(1).to_pylist()]
@@ -154,22 +193,29 @@ def _counted(batches: Iterator[pa.RecordBatch], definition, prefixes: bool) -> I
             columns += [pa.array([t[-1] for t in tables], pa.int64()), pa.array(tables, pa.list_(pa.int32()))]
         else:
             columns.append(pa.array([counter.count(t) for t in texts], pa.int64()))
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_tokens", "prefix_tokens"][: len(columns)])
+        names = ["doc_id", "n_bytes", "n_tokens", "prefix_tokens"][: len(columns)]
+        if budget is not None:
+            columns.append(pa.array([counter.longest_within(t, budget) for t in texts], pa.int64()))
+            names.append("n_fitting")
+        yield pa.RecordBatch.from_arrays(columns, names)
 
 
-def token_counts(docs: DataFrame, tokenizer_file: str, prefixes: bool = False) -> DataFrame:
+def token_counts(docs: DataFrame, tokenizer_file: str, prefixes: bool = False, budget: int | None = None) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row's whole text.
 
     With ``prefixes``, also ``prefix_tokens``: the count of every prefix, at
-    the index of its length in characters. ``tokenizer_file`` is a byte-level
+    the index of its length in characters. With a ``budget``, also
+    ``n_fitting``: the characters of the longest prefix of at most so many
+    tokens, where to truncate the text. ``tokenizer_file`` is a byte-level
     BPE definition in JSON; the driver reads it and sends it to the tasks. A
-    NULL text counts as an empty one, with 0 tokens.
+    NULL text counts as an empty one, with 0 tokens. Repeated rows are
+    counted each, and an empty table gives an empty result.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
-    schema = "doc_id long, n_bytes long, n_tokens long" + ", prefix_tokens array<int>" * prefixes
+    schema = "doc_id long, n_bytes long, n_tokens long" + ", prefix_tokens array<int>" * prefixes + ", n_fitting long" * (budget is not None)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(partial(_counted, definition=definition, prefixes=prefixes), schema)
+    return rows.mapInArrow(partial(_counted, definition=definition, prefixes=prefixes, budget=budget), schema)
 
 
 def longest_prefix(prefix_tokens: Column, budget: int) -> Column:

@@ -21,7 +21,6 @@ from cardwatch.llm.archives import payload_digest, read_packages, write_packages
 from cardwatch.llm.boilerplate import without_boilerplate
 from cardwatch.llm.components import components
 from cardwatch.llm.contamination import contamination
-from cardwatch.llm.licenses import license_notices
 from cardwatch.llm.mixing import mix_copies, mixed
 from cardwatch.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
 from cardwatch.llm.quality import accepted, quality_scores
@@ -238,18 +237,3 @@ def test_boilerplate_removes_short_lines_and_keeps_blank_ones(spark):
     rows = [(i, f"Read more\n\n版权所有\n \nown{i}", f"site{i}") for i in range(5)]
     got = without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), F.col("source")).collect()
     assert {(r.doc_id, r.text, r.n_removed) for r in got} == {(i, f"\n \nown{i}", 2) for i in range(5)}
-
-
-def test_license_notices_equal_all_comparisons(spark):
-    from cardwatch.llm.licenses import NOTICES
-
-    pairs = lambda t: (lambda w: {*zip(w, w[1:])})(re.findall(r"[^\W_]+", t.lower()))
-    lines = [t for _, t in NOTICES] + ["released  under: the MIT license", "Released under the BSD license today", "reserved", "", "all rights", "plain words here"]
-    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, None)], "doc_id long, text string")
-    want = []
-    for i, line in enumerate(lines):
-        own = pairs(line)
-        best = min(((-2 * len(own & pairs(t)) / (len(own) + len(pairs(t))), name) for name, t in NOTICES), default=None) if own else (0, "")
-        if best[0] <= -0.8:
-            want.append((1, i, best[1]))
-    assert sorted((r.doc_id, r.line, r.license) for r in license_notices(docs).collect()) == want
