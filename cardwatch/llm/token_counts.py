@@ -195,7 +195,8 @@ def _counted(batches: Iterator[pa.RecordBatch], definition, prefixes: bool, budg
             columns.append(pa.array([counter.count(t) for t in texts], pa.int64()))
         names = ["doc_id", "n_bytes", "n_tokens", "prefix_tokens"][: len(columns)]
         if budget is not None:
-            columns.append(pa.array([counter.longest_within(t, budget) for t in texts], pa.int64()))
+            totals = columns[2].to_pylist()
+            columns.append(pa.array([len(t) if n <= budget else counter.longest_within(t, budget) for t, n in zip(texts, totals)], pa.int64()))
             names.append("n_fitting")
         yield pa.RecordBatch.from_arrays(columns, names)
 
