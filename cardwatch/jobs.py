@@ -36,8 +36,9 @@ from cardwatch.schemas import (
     TRANSACTIONS_PREFIX,
     Entity,
 )
+from cardwatch.session import ensure_checkpoint_dir
 from cardwatch.sources import manifest
-from cardwatch.sources.tables import file_token_date, read_table, typed_blacklist, typed_transactions, write_staged
+from cardwatch.sources.tables import file_token_date, read_replaced, read_table, replace_table, typed_blacklist, typed_transactions, write_staged
 from cardwatch.sources.workbooks import column_losses, store_decoded
 
 FIRST_DAY = "2020-05-01"
@@ -526,12 +527,16 @@ def extract_completeness(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def fraud_types(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored fraud-type lookup with the report rows of each label, and labels that it lacks."""
-    path = scratch_root(spark, "fraud-types")
-    report.fraud_types(spark).write.mode("overwrite").parquet(path)
+def fraud_types(spark: SparkSession, tables: str, lookup: str | None = None) -> DataFrame:
+    """The stored fraud-type lookup with the report rows of each label, and labels that it lacks.
+
+    Each run replaces the lookup table in the folder ``lookup``, by default
+    one in the session's checkpoint folder.
+    """
+    path = lookup or f"{ensure_checkpoint_dir(spark).rstrip('/')}/cardwatch-fraud-types"
+    replace_table(report.fraud_types(spark), path)
     seen = history_report(spark, tables).groupBy("event_type").agg(F.count("*").alias("seen"))
-    known = spark.read.schema("id int, event_type string").parquet(path)
+    known = read_replaced(spark, path, "id int, event_type string")
     return known.join(seen, "event_type", "full").select("id", "event_type", F.coalesce("seen", F.lit(0)).alias("report_rows"))
 
 

@@ -7,6 +7,8 @@ taken from the date token in the name of the file it came in.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from cardwatch.schemas import (
     TRANSACTION_EXTRACT_SCHEMA,
     TRANSACTIONS_PREFIX,
 )
+from cardwatch.sources.files import names_in, path_exists
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +63,25 @@ def write_staged(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
         .partitionBy("batch_date")
         .parquet(path)
     )
+
+
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    """The completely written versions of a replaced table, oldest first."""
+    return [n for n in names_in(spark, folder) if path_exists(spark, f"{folder}/{n}/_SUCCESS")]
+
+
+def replace_table(rows: DataFrame, folder: str) -> None:
+    """Makes ``rows`` the content of the table in ``folder``.
+
+    They become its newest version once all are written, so a reader never
+    meets half a table, and one that has begun keeps the version it began with.
+    """
+    before = _versions(rows.sparkSession, folder)
+    number = int(before[-1].split("-")[0]) + 1 if before else 0
+    rows.write.parquet(f"{folder}/{number:08d}-{uuid.uuid4().hex}")
+
+
+def read_replaced(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The table in ``folder`` as it was last replaced; empty if it never was."""
+    versions = _versions(spark, folder)
+    return spark.read.schema(schema).parquet(f"{folder}/{versions[-1]}") if versions else spark.createDataFrame([], schema)

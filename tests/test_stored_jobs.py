@@ -12,6 +12,7 @@ from cardwatch import jobs
 from cardwatch.plans import analytics
 from cardwatch.plans.warehouse import Warehouse, scratch_root
 from cardwatch.schemas import BLACKLIST_EXTRACT_SCHEMA, CLIENTS
+from cardwatch.sources.tables import read_replaced, replace_table
 from cardwatch.sources.workbooks import decode_files, unreadable_files
 from cardwatch.streaming import loader
 from tests.compare import duck, rows_of, sql_rows
@@ -63,6 +64,17 @@ def test_completeness_and_fraud_types(spark, folder):
     assert sum(r[2] for r in types) == con.sql("SELECT count(*) FROM report_history").fetchall()[0][0]
 
 
+def test_each_run_replaces_the_fraud_type_lookup(spark, scratch):
+    schema, lookup = "id int, event_type string", f"{scratch}/lookup"
+    assert read_replaced(spark, lookup, schema).count() == 0
+    replace_table(spark.createDataFrame([(9, "an old label")], schema), lookup)
+    before = read_replaced(spark, lookup, schema)
+    for _ in range(2):
+        jobs.fraud_types(spark, tables("sf0.001"), lookup)
+        assert sorted(r.id for r in read_replaced(spark, lookup, schema).collect()) == [1, 2, 3, 4]
+    assert [r.id for r in before.collect()] == [9]
+
+
 def test_workbooks_of_both_kinds_decode(spark):
     folder = tables("sf0.001")
     announced = dict(duck(folder).sql("SELECT source_file, sum(row_count)::BIGINT FROM extract_totals WHERE batch_date > '2020-05-10' GROUP BY 1").fetchall())
