@@ -16,6 +16,7 @@ from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -153,29 +154,35 @@ class PrefixCounter(dict):
                 at = found.end()
         return counts
 
-    def longest_within(self, text: str, budget: int) -> int:
-        """Characters of the longest prefix of ``text`` that has at most ``budget`` tokens.
+    def parts(self, text: str) -> tuple[list[str], list[int]]:
+        """The pieces and special tokens that make up ``text``, and the token count of each."""
+        if self.specials is None or self.specials.search(text) is None:
+            pieces = self.pieces(text)
+            return pieces, [*map(self.__getitem__, pieces)]
+        found, tokens, at = [], [], 0
+        for special in self.specials.finditer(text):
+            pieces = self.pieces(text[at : special.start()])
+            found += [*pieces, special.group()]
+            tokens += [*map(self.__getitem__, pieces), 1]
+            at = special.end()
+        pieces = self.pieces(text[at:])
+        return found + pieces, tokens + [*map(self.__getitem__, pieces)]
+
+    def count_and_fit(self, text: str, budget: int) -> tuple[int, int]:
+        """The number of tokens, and the characters of the longest prefix that has at most ``budget``.
 
         Whole pieces are skipped by their stored counts; prefixes are looked
         up one by one only around the piece that goes beyond the budget.
         """
-        ends, counts, at = [0], [0], 0
-        for found in [*(self.specials.finditer(text) if self.specials else ()), None]:
-            for piece in self.pieces(text[at : found.start() if found else len(text)]):
-                ends.append(ends[-1] + len(piece))
-                counts.append(counts[-1] + self[piece])
-            if found:
-                at = found.end()
-                ends.append(at)
-                counts.append(counts[-1] + 1)
-            if counts[-1] > budget + _SLACK:
-                break
-        if counts[-1] <= budget and ends[-1] == len(text):
-            return len(text)
+        pieces, tokens = self.parts(text)
+        counts = [*accumulate(tokens, initial=0)]
+        if counts[-1] <= budget:
+            return counts[-1], len(text)
+        ends = [*accumulate(map(len, pieces), initial=0)]
         first = max(0, bisect_left(counts, budget) - _SLACK)
         last = min(len(ends) - 1, bisect_right(counts, budget + _SLACK))
         near = self.by_character(text[ends[first] : ends[last]])
-        return ends[first] + max(i for i, n in enumerate(near) if counts[first] + n <= budget)
+        return counts[-1], ends[first] + max(i for i, n in enumerate(near) if counts[first] + n <= budget)
 
 
 @lru_cache(maxsize=2)
@@ -191,12 +198,13 @@ def _counted(batches: Iterator[pa.RecordBatch], definition, prefixes: bool, budg
         if prefixes:
             tables = [counter.by_character(t) for t in texts]
             columns += [pa.array([t[-1] for t in tables], pa.int64()), pa.array(tables, pa.list_(pa.int32()))]
-        else:
+        elif budget is None:
             columns.append(pa.array([counter.count(t) for t in texts], pa.int64()))
-        names = ["doc_id", "n_bytes", "n_tokens", "prefix_tokens"][: len(columns)]
+        names = ["doc_id", "n_bytes", "n_tokens", "prefix_tokens"][: 3 + prefixes]
         if budget is not None:
-            totals = columns[2].to_pylist()
-            columns.append(pa.array([len(t) if n <= budget else counter.longest_within(t, budget) for t, n in zip(texts, totals)], pa.int64()))
+            found = [counter.count_and_fit(t, budget) for t in texts]
+            columns[2:3] = [pa.array([n for n, _ in found], pa.int64())]
+            columns.append(pa.array([fits for _, fits in found], pa.int64()))
             names.append("n_fitting")
         yield pa.RecordBatch.from_arrays(columns, names)
 

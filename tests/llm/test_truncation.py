@@ -29,11 +29,13 @@ def test_longest_prefix_within_a_budget():
     for text in made_up_texts():
         counts = [len(library.encode(text[:i], add_special_tokens=False)) for i in range(len(text) + 1)]
         for budget in (0, 1, 2, 3, 7, 12, 20, 500):
-            assert counter.longest_within(text, budget) == max(i for i, n in enumerate(counts) if n <= budget), (text, budget)
+            assert counter.count_and_fit(text, budget) == (counts[-1], max(i for i, n in enumerate(counts) if n <= budget)), (text, budget)
 
 
 def test_rows_repeat_and_long_texts_are_cut(spark):
     docs = spark.createDataFrame([(1, "the end " * 50_000, 9), (1, "the end", 9), (1, "the end", 9), (None, None, 9)], "doc_id long, text string, n_tokens long")
     got = token_counts(docs, TOKENIZER, budget=512)
     assert sorted((r.n_tokens, r.n_fitting) for r in got.collect()) == [(0, 0), (2, 7), (2, 7), (100_001, 2047)]
+    both = token_counts(docs.where("text = 'the end'"), TOKENIZER, prefixes=True, budget=1).first()
+    assert (both.n_tokens, both.prefix_tokens[-1], both.n_fitting) == (2, 2, 3)
     assert token_counts(docs.limit(0), TOKENIZER, budget=512).count() == 0
