@@ -16,10 +16,11 @@ from tests.conftest import tables
 LOADS = {"daily_load", "replay_all_batches", "stream_replay", "stream_rule_hits", "seeded_warehouse"}
 HELPERS = {"extract", "blacklist_extract", "state", "history_report", "entity_changes", "entity_merge", "entity_replay", "stored_merge"}
 # Workbooks are zip archives of XML, which only Python code on the executors decodes.
-DECODERS = {"decode_workbooks", "decode_blacklist_workbooks"}
+DECODERS = {"decode_workbooks", "decode_blacklist_workbooks", "workbook_losses"}
 JOBS = sorted(
     n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-    if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in LOADS | HELPERS | DECODERS
+    if f.__module__ == jobs.__name__ and inspect.signature(f).return_annotation == "DataFrame"
+    and not n.startswith("_") and n not in LOADS | HELPERS | DECODERS
 )
 
 
