@@ -39,12 +39,23 @@ def quarantine(extract: DataFrame) -> DataFrame:
     )
 
 
+def _row_digest(columns: list[str]) -> Column:
+    """A SHA-256 digest of a row's exact values. Lengths keep neighbouring
+    values apart, and NULL differs from any text."""
+    values = [F.col(c).cast("string") for c in columns]
+    marked = [F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values]
+    return F.unhex(F.sha2(F.concat(*marked), 256))
+
+
 def duplicate_rows(extract: DataFrame) -> DataFrame:
     """Groups of rows equal in every column (NULL equal to NULL) sent twice
-    or more: batch_date, trans_id, copies."""
-    cols = extract.columns
+    or more: batch_date, trans_id, copies.
+
+    Rows are compared by digest, so that only their day, id and digest are shuffled.
+    """
     return (
-        extract.groupBy(*cols)
+        extract.select("batch_date", "trans_id", _row_digest(extract.columns).alias("_row"))
+        .groupBy("batch_date", "trans_id", "_row")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select("batch_date", "trans_id", "copies")
