@@ -10,10 +10,13 @@ from cardwatch.operators import rules
 from cardwatch.schemas import TS
 
 
-def alert_operations(alerts: DataFrame, extract: DataFrame) -> DataFrame:
-    """The operations behind each of ``alerts`` (``batch_date``, ``rule``, ``client``, ``event_dt``, ``passport``)."""
+def alert_operations(alerts: DataFrame, extract: DataFrame, found: DataFrame | None = None) -> DataFrame:
+    """The operations behind each of ``alerts`` (``batch_date``, ``rule``, ``client``, ``event_dt``, ``passport``).
+
+    ``found`` are the extract's ``hit_operations``, if they are stored already.
+    """
     keys = ["batch_date", "rule", "client", "event_dt"]
-    return alerts.select(*keys, "passport").join(rules.hit_operations(extract), keys).distinct()
+    return alerts.select(*keys, "passport").join(rules.hit_operations(extract) if found is None else found, keys).distinct()
 
 
 def compromised_terminals(extract: DataFrame) -> DataFrame:

@@ -89,9 +89,20 @@ def _account_order() -> Window:
     )
 
 
-def _operation() -> Column:
-    """An operation as analysts look it up."""
-    return F.struct("trans_id", F.col("date").alias("trans_date"), "card", "terminal", "city", "amount", "oper_result").alias("_op")
+_OPERATION = ["trans_id", "date", "card", "terminal", "city", "amount", "oper_result"]
+
+
+def _following(columns: list[str], k: int) -> dict[str, Column]:
+    """The values of ``columns`` in the ``k``-th row after this one, as ``_<k>_<column>``.
+
+    One ``lead`` per column: the columns of a struct would be shuffled a second time in it.
+    """
+    return {f"_{k}_{c}": F.lead(c, k).over(_account_order()) for c in columns}
+
+
+def _operation(k: int = 0) -> Column:
+    """This operation, or the ``k``-th after it, as analysts look it up."""
+    return F.struct(*[F.col(f"_{k}_{c}" if k else c).alias("trans_date" if c == "date" else c) for c in _OPERATION])
 
 
 def city_hop_pairs(
@@ -106,21 +117,19 @@ def city_hop_pairs(
     minutes after the first. Returns both operations of each hitting pair;
     with ``operations``, also as whole rows in an array of that name.
     """
-    op = [_operation()] if operations else []
     limit = (limit_minutes + 1) * _MICROS_PER_MINUTE
     ok = extract.where(is_success() & F.col("date").isNotNull() & F.col("account").isNotNull()).select(
-        "batch_date", "account", "trans_id", "date", "amount", "city", "client", "oper_result", *op
+        "batch_date", "account", "trans_id", "date", "amount", "city", "client", "oper_result", *["card", "terminal"] * operations
     )
-    w = _account_order()
-    nxt = F.lead(F.struct("trans_id", "date", "city", *["_op"] * operations)).over(w)
-    paired = _bucketed(ok, limit, bucket_minutes and bucket_minutes * _MICROS_PER_MINUTE).withColumn("_next", nxt)
-    gap = _micros(F.col("date"), F.col("_next.date"))
+    following = _following(_OPERATION if operations else ["trans_id", "date", "city"], 1)
+    paired = _bucketed(ok, limit, bucket_minutes and bucket_minutes * _MICROS_PER_MINUTE).withColumns(following)
+    gap = _micros(F.col("date"), F.col("_1_date"))
     hits = paired.where(
         F.col("_own")
-        & F.col("_next").isNotNull()
+        & F.col("_1_date").isNotNull()
         & F.col("city").isNotNull()
-        & F.col("_next.city").isNotNull()
-        & (F.col("city") != F.col("_next.city"))
+        & F.col("_1_city").isNotNull()
+        & (F.col("city") != F.col("_1_city"))
         & (gap < F.lit(limit))
     )
     return hits.select(
@@ -128,12 +137,12 @@ def city_hop_pairs(
         "account",
         F.col("trans_id").alias("from_trans_id"),
         F.col("city").alias("from_city"),
-        F.col("_next.trans_id").alias("to_trans_id"),
-        F.col("_next.city").alias("to_city"),
+        F.col("_1_trans_id").alias("to_trans_id"),
+        F.col("_1_city").alias("to_city"),
         F.floor(gap / F.lit(_MICROS_PER_MINUTE)).cast("int").alias("minutes"),
         "client",
-        F.col("_next.date").alias("event_dt"),
-        *[F.array("_op", "_next._op").alias("operations")] * operations,
+        F.col("_1_date").alias("event_dt"),
+        *[F.array(_operation(), _operation(1)).alias("operations")] * operations,
     ).distinct()
 
 
@@ -156,37 +165,35 @@ def probe_runs(
     through its last ones, and a row of any other result breaks the run. With
     ``operations``, the rows of the run are also given whole, in an array of that name.
     """
-    op = [_operation()] if operations else []
     limit = (limit_minutes + 1) * _MICROS_PER_MINUTE
     rows = extract.where(F.col("date").isNotNull() & F.col("account").isNotNull()).select(
-        "batch_date", "account", "trans_id", "date", "amount", "oper_result", "client", "city", *op
+        "batch_date", "account", "trans_id", "date", "amount", "oper_result", "client", "city", *["card", "terminal"] * operations
     )
-    w = _account_order()
-    cols = {
-        f"_r{k}": F.lead(F.struct("trans_id", "date", "amount", "oper_result", *["_op"] * operations), k).over(w)
-        for k in range(1, declines + 1)
-    }
-    runs = _bucketed(rows, limit, bucket_minutes and bucket_minutes * _MICROS_PER_MINUTE).withColumns(cols)
-    last = F.col(f"_r{declines}")
-    steps = [F.struct("trans_id", "date", "amount", "oper_result")] + [F.col(f"_r{k}") for k in range(1, declines + 1)]
-    cond = F.col("_own") & last.isNotNull() & is_success(last["oper_result"])
+    taken = _OPERATION if operations else ["trans_id", "date", "amount", "oper_result"]
+    following = {name: c for k in range(1, declines + 1) for name, c in _following(taken, k).items()}
+    runs = _bucketed(rows, limit, bucket_minutes and bucket_minutes * _MICROS_PER_MINUTE).withColumns(following)
+
+    def at(k: int, column: str) -> Column:
+        return F.col(f"_{k}_{column}" if k else column)
+
+    cond = F.col("_own") & at(declines, "date").isNotNull() & is_success(at(declines, "oper_result"))
     for k in range(declines):
-        cond = cond & is_declined(steps[k]["oper_result"])
+        cond = cond & is_declined(at(k, "oper_result"))
     for k in range(declines):
-        cond = cond & (steps[k]["amount"] > steps[k + 1]["amount"])
-    gap = _micros(F.col("date"), last["date"])
+        cond = cond & (at(k, "amount") > at(k + 1, "amount"))
+    gap = _micros(F.col("date"), at(declines, "date"))
     cond = cond & F.col("amount").isNotNull() & (gap < F.lit(limit))
     return runs.where(cond).select(
         "batch_date",
         "account",
         F.col("trans_id").alias("first_trans_id"),
-        last["trans_id"].alias("last_trans_id"),
+        at(declines, "trans_id").alias("last_trans_id"),
         F.col("amount").alias("first_amount"),
-        last["amount"].alias("last_amount"),
+        at(declines, "amount").alias("last_amount"),
         F.floor(gap / F.lit(_MICROS_PER_MINUTE)).cast("int").alias("minutes"),
         "client",
-        last["date"].alias("event_dt"),
-        *[F.array("_op", *[f"_r{k}._op" for k in range(1, declines + 1)]).alias("operations")] * operations,
+        at(declines, "date").alias("event_dt"),
+        *[F.array(*[_operation(k) for k in range(declines + 1)]).alias("operations")] * operations,
     ).distinct()
 
 

@@ -54,13 +54,15 @@ def all_alerts(
     batches: Sequence[dt.date],
     blacklist: DataFrame | None = None,
     opts: scd.MergeOptions = scd.MergeOptions(),
+    hits: DataFrame | None = None,
 ) -> DataFrame:
     """Alerts of every batch in ``batches``, each with the client details
-    stored after that batch's merge; ``batch_date`` says which run raised it."""
+    stored after that batch's merge; ``batch_date`` says which run raised it.
+    ``hits`` are those of the extract, if they are known already."""
     days = list(batches)
     ext = extract.where(F.col("batch_date").isin(days))
     bl = None if blacklist is None else blacklist.where(F.col("batch_date") <= F.lit(max(days)))
-    latest = rules.latest_hits(rules.fraud_hits(ext, bl)).where(F.col("client").isNotNull())
+    latest = rules.latest_hits(rules.fraud_hits(ext, bl) if hits is None else hits).where(F.col("client").isNotNull())
     path = scratch_root(extract.sparkSession, "hits")
     latest.write.parquet(path)
     latest = extract.sparkSession.read.schema(latest.schema).parquet(path)
@@ -81,10 +83,11 @@ def appended_rows(
     batches: Sequence[dt.date],
     blacklist: DataFrame | None = None,
     by_rule: bool = False,
+    hits: DataFrame | None = None,
 ) -> DataFrame:
     """Rows each batch appends to the report when ``batches`` load in order,
     with ``batch_date``."""
-    alerts = all_alerts(extract, clients, batches, blacklist)
+    alerts = all_alerts(extract, clients, batches, blacklist, hits=hits)
     return report.report_appends(alerts, history.select(*REPORT_COLUMNS), by_rule)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from cardwatch.operators import quality
+from cardwatch.operators import quality, rules
 from tests.rows import extract, ts
 
 
@@ -19,3 +19,9 @@ def test_repeats_are_found_by_exact_values(spark):
     assert [(r.trans_id, r.copies) for r in quality.duplicate_rows(ext).orderBy("trans_id").collect()] == [("1", 3), ("2", 2)]
     dealt_by = re.search(r"hashpartitioning.*", plan(quality.duplicate_rows(ext)))[0]
     assert "trans_id" in dealt_by and "address" not in dealt_by
+
+
+def test_windows_shuffle_each_column_once(spark):
+    ext = extract(spark, [dict(trans_id="1", date=ts(1, 9))])
+    for found in (rules.city_hop_pairs(ext, operations=True), rules.probe_runs(ext, operations=True)):
+        assert "struct(trans_id" not in plan(found).split("Exchange")[-1]
