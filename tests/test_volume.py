@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 
 from cardwatch.operators import quality, rules
+from cardwatch.sources.tables import folders_side_by_side, write_staged
+from tests.compare import rows_of
 from tests.rows import extract, ts
 
 
@@ -25,3 +27,14 @@ def test_windows_shuffle_each_column_once(spark):
     ext = extract(spark, [dict(trans_id="1", date=ts(1, 9))])
     for found in (rules.city_hop_pairs(ext, operations=True), rules.probe_runs(ext, operations=True)):
         assert "struct(trans_id" not in plan(found).split("Exchange")[-1]
+
+
+def test_staging_by_day_keeps_rows_and_settings(spark, scratch):
+    ext = extract(spark, [dict(trans_id=str(i), date=ts(1 + i % 9, 9), day=1 + i % 9) for i in range(60)]).drop("source_file")
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    write_staged(ext.coalesce(1), f"{scratch}/staged", 3)
+    assert spark.conf.get(name) == before
+    with folders_side_by_side(spark):
+        assert int(spark.conf.get(name)) >= 9
+    assert rows_of(spark.read.schema(ext.schema).parquet(f"{scratch}/staged")) == rows_of(ext)
