@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from cardwatch.operators import quality, rules
-from cardwatch.sources.tables import folders_side_by_side, write_staged
+from cardwatch.sources.tables import folders_side_by_side, read_in_small_pieces, write_staged
 from tests.compare import rows_of
 from tests.rows import extract, ts
 
@@ -29,6 +29,29 @@ def test_windows_shuffle_each_column_once(spark):
         assert "struct(trans_id" not in plan(found).split("Exchange")[-1]
 
 
+def test_a_days_rows_are_shared_among_tasks(spark, scratch):
+    """One day lies in one stretch of a table that is large as a whole."""
+    rows = spark.range(0, 3_000_000, 1, 1).selectExpr("id", "sha2(string(id), 256) AS text", "id div 1000000 AS day")
+    rows.write.option("parquet.block.size", 8 << 20).parquet(f"{scratch}/rows")
+    one_day = spark.read.parquet(f"{scratch}/rows").where("day = 1")
+
+    def busy() -> int:
+        return spark.read.parquet(f"{scratch}/rows").where("day = 1").selectExpr("spark_partition_id() AS p").distinct().count()
+
+    name = "spark.sql.files.maxPartitionBytes"
+    before, usual = spark.conf.get(name), busy()
+    with read_in_small_pieces(spark):
+        with read_in_small_pieces(spark):
+            pass
+        assert busy() > usual
+    assert spark.conf.get(name) == before and one_day.count() == 1_000_000
+
+
+def test_only_accounts_with_enough_declines_are_ordered(spark):
+    found = plan(rules.probe_runs(extract(spark, [dict(trans_id="1", date=ts(1, 9))])))
+    assert "LeftSemi" in found[found.index("Window") :]
+
+
 def test_staging_by_day_keeps_rows_and_settings(spark, scratch):
     ext = extract(spark, [dict(trans_id=str(i), date=ts(1 + i % 9, 9), day=1 + i % 9) for i in range(60)]).drop("source_file")
     name = "spark.sql.maxConcurrentOutputFileWriters"
