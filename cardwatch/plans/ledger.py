@@ -48,13 +48,31 @@ class LoadOptions:
 @dataclass(frozen=True)
 class Load:
     """One loaded day: its rows' folder name, the numbers of operations and
-    listings received, and the span of times in its report rows."""
+    listings received, and the span of times in its report rows.
+
+    whole: the entities of which the load also stored the rows of all other
+        keys, in the folder ``rest``, so that the two folders are the whole table.
+    arrived: the folder of what arrived for the day, if an earlier load stored it.
+    times: the earliest and latest operation time, if known.
+    """
 
     day: dt.date
     folder: str
     opts: LoadOptions = LoadOptions()
     received: tuple[int, int] = (0, 0)
     events: tuple[str | None, str | None] = (None, None)
+    whole: tuple[str, ...] = ()
+    arrived: str | None = None
+    times: tuple[str | None, str | None] | None = None
+
+    @property
+    def rest(self) -> str:
+        return f"{self.folder}-rest"
+
+    @property
+    def source(self) -> str:
+        """The folder of the day's operations, listings and hits."""
+        return self.arrived or self.folder
 
     @property
     def run_ts(self) -> dt.datetime:
@@ -83,14 +101,18 @@ class State:
     def days(self) -> list[dt.date]:
         return [x.day for x in self.loads]
 
-    def layers(self, day: dt.date | None) -> tuple[Base | None, list[Load]]:
-        """What the tables as of ``day`` are made of: the newest base until then, and later loads."""
+    def layers(self, day: dt.date | None, entity: Entity) -> tuple[tuple[str, ...], list[Load]]:
+        """What the table as of ``day`` is made of: the folders of the newest whole one until then, and later loads.
+
+        No two folders of a whole table hold the same key.
+        """
         if self.oldest and (day is None or day < self.oldest):
             raise ValueError(f"the tables are kept from {self.oldest} on, not as of {day}")
-        bases = [b for b in self.bases if b.day is None or day is not None and b.day <= day]
-        base = bases[-1] if bases else None
-        since = base.day if base and base.day else dt.date.min
-        return base, [x for x in self.loads if day is not None and since < x.day <= day]
+        loads = [x for x in self.loads if day is not None and x.day <= day]
+        whole = [(x.day, (x.folder, x.rest)) for x in loads if entity.name in x.whole]
+        whole += [(b.day or dt.date.min, (b.folder,)) for b in self.bases if b.day is None or day is not None and b.day <= day]
+        since, folders = max(whole, key=lambda w: w[0], default=(dt.date.min, ()))
+        return folders, [x for x in loads if x.day > since]
 
     def before(self, day: dt.date) -> State:
         """The state as if ``day`` and all later days had not been loaded."""
@@ -108,7 +130,10 @@ class State:
         raw = json.loads(text)
         bases = tuple(Base(date(b["day"]), b["folder"]) for b in raw["bases"])
         loads = tuple(
-            Load(date(x["day"]), x["folder"], LoadOptions(**{**x["opts"], "merge": MergeOptions(**x["opts"]["merge"])}), tuple(x["received"]), tuple(x["events"]))
+            Load(
+                date(x["day"]), x["folder"], LoadOptions(**{**x["opts"], "merge": MergeOptions(**x["opts"]["merge"])}), tuple(x["received"]), tuple(x["events"]),
+                tuple(x.get("whole", ())), x.get("arrived"), x.get("times") and tuple(x["times"]),
+            )
             for x in raw["loads"]
         )
         return cls(raw["buckets"], bases, loads, date(raw["oldest"]), version)

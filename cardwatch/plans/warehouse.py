@@ -5,15 +5,17 @@ Layout under one root folder (local, HDFS or an object store):
 * ``ledger``: which days are loaded and where their rows lie (see
   ``cardwatch.plans.ledger``). What it does not name does not exist for readers,
   so a load that stopped half way is invisible and is simply redone.
-* ``<entity>/load=<folder>``: the rows of one entity table that one load wrote:
-  one for each key in the day's extract, whatever the table's size. Now and then
-  a load also stores whole tables, a base to read from.
+* ``<entity>/load=<folder>``: the rows of one entity table that one load wrote,
+  one for each key in the day's extract. ``load=<folder>-rest`` holds the rows of
+  all other keys; together they are the whole table.
 * ``extracts``, ``blacklist``, ``hits`` and ``report``: per load, the operations and
   listings received, the latest hits of the rules and the report rows appended.
 
-**Tables are merged when they are read.** The newest row of a key counts. If its
-load is not the last one, the key was absent since, which soft-deletes it; the
-times of that follow from the ledger, so absent keys are never rewritten.
+**Operations are merged when they are read**, since they only grow in number and
+hardly any is sent again. They have no ``-rest``; now and then a load stores them
+whole, as a base to read from. The newest row of a key counts. If its load is not
+the last one, the key was absent since, which soft-deletes it; the times of that
+follow from the ledger, so absent operations are never rewritten.
 
 **Stored rows stay where they are.** All loads of an entity are bucketed alike by
 its key, so finding a key's newest row, and merging an extract with the table,
@@ -24,8 +26,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import threading
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -41,6 +44,7 @@ from cardwatch.schemas import (
     BLACKLIST_TABLE_SCHEMA,
     CLIENTS,
     ENTITIES,
+    HIT_SCHEMA,
     REPORT_COLUMNS,
     REPORT_SCHEMA,
     TRANSACTION_EXTRACT_SCHEMA,
@@ -80,7 +84,7 @@ def scratch_root(spark: SparkSession, name: str = "warehouse") -> str:
 class Warehouse:
     """The stored tables of one warehouse root and the days loaded into it.
 
-    ``compact_after`` is the number of loads after which whole tables are
+    ``compact_after`` is the number of loads after which all operations are
     stored again, so that reading never merges more loads than that.
     """
 
@@ -91,6 +95,7 @@ class Warehouse:
         self._state: State | None = None
         self._draft = False
         self._open: dict[dt.date, Load] = {}
+        self._noting = threading.Lock()
         self._made: set[str] = set()
         self._retired: set[str] = set()
 
@@ -167,19 +172,20 @@ class Warehouse:
 
     def _table_of(self, state: State, entity: Entity, day: dt.date | None, keys: DataFrame | None = None) -> DataFrame:
         """The table as of ``day``; with ``keys`` (one column), only the rows of these keys."""
-        base, loads = state.layers(day)
-        folders = [x.folder for x in ([base] if base else []) + loads]
+        whole, loads = state.layers(day, entity)
+        folders = [*whole, *[x.folder for x in loads]]
         if not folders:
             return self.spark.createDataFrame([], entity.schema)
         rows = self._stored_rows(entity, folders)
         if keys is not None:  # looked up by hash, so that other stored rows are never sorted
             rows = rows.join(keys.toDF(entity.key).hint("shuffle_hash"), entity.key, "left_semi")
-        if len(folders) == 1:
+        if not loads:
             return rows.drop("load")
-        places = F.create_map(*[x for i, f in enumerate(folders) for x in (F.lit(f), F.lit(i))])
+        layers = [*[whole] * bool(whole), *[(x.folder,) for x in loads]]
+        places = F.create_map(*[x for i, layer in enumerate(layers) for f in layer for x in (F.lit(f), F.lit(i))])
         row = F.struct(F.element_at(places, F.col("load")).alias("_place"), *entity.table_columns[1:])
         newest = rows.groupBy(entity.key).agg(F.max(row).alias("_r")).select(entity.key, "_r.*")
-        return self._with_absences(newest, entity, [None] * bool(base) + loads)
+        return self._with_absences(newest, entity, [None] * bool(whole) + loads)
 
     def _with_absences(self, newest: DataFrame, entity: Entity, loads: list[Load | None]) -> DataFrame:
         """Soft-deletes keys by the loads after the one that saw them last (``_place``)."""
@@ -228,7 +234,7 @@ class Warehouse:
 
     def blacklist(self) -> DataFrame:
         """The blacklist table: rows of every loaded day."""
-        paths = [self._path("blacklist", x.folder) for x in self.state().loads]
+        paths = [self._path("blacklist", x.source) for x in self.state().loads]
         if not paths:
             return self.spark.createDataFrame([], BLACKLIST_TABLE_SCHEMA)
         return self.spark.read.schema(BLACKLIST_TABLE_SCHEMA).parquet(*paths)
@@ -268,6 +274,21 @@ class Warehouse:
         stored = self._table_of(self.state(), entity, self.last_done(), sent)
         rows = scd.merge_day(stored, extract, entity, day, opts.merge_options(entity), present_only=True)
         self._write_rows(rows, entity, load.folder)
+        if entity.name != TRANSACTIONS.name:
+            self._write_rest(stored, entity, load)
+
+    def _write_rest(self, stored: DataFrame, entity: Entity, load: Load) -> None:
+        """Writes the stored rows of all keys that a load lacks, so that the next one finds a whole table.
+
+        Most clients, accounts, cards and terminals are seen every few days, so
+        this costs less than merging several loads at every read. Operations
+        only grow in number; theirs are left where they are.
+        """
+        seen = self._stored_rows(entity, [load.folder]).select(entity.key)
+        others = stored.join(seen.hint("shuffle_hash"), entity.key, "left_anti").withColumn("_place", F.lit(0))
+        self._write_rows(self._with_absences(others, entity, [None, load]), entity, load.rest, placed=True)
+        with self._noting:
+            self._open[load.day] = replace(self._open[load.day], whole=(*self._open[load.day].whole, entity.name))
 
     def _parallel(self, steps) -> None:
         """Runs independent write steps as concurrent Spark jobs.
@@ -326,12 +347,13 @@ class Warehouse:
         del self._open[day]
 
     def _with_base(self, state: State) -> State:
-        """Adds whole tables as of the last day if many loads were written since the last ones."""
+        """Adds tables that are not whole yet as of the last day if many loads were written since the last ones."""
         last = state.loads[-1]
-        if len(state.layers(last.day)[1]) < self.compact_after:
+        if len(state.layers(last.day, TRANSACTIONS)[1]) < self.compact_after:
             return state
         base = Base(last.day, f"{last.folder}-base")
-        self._parallel([lambda e=e: self._write_rows(self._table_of(state, e, last.day), e, base.folder, placed=True) for e in ENTITIES])
+        merged = [e for e in ENTITIES if e.name not in last.whole]
+        self._parallel([lambda e=e: self._write_rows(self._table_of(state, e, last.day), e, base.folder, placed=True) for e in merged])
         return replace(state, bases=(*state.bases, base))
 
     def _receive(self, day: dt.date, extract: DataFrame, blacklist: DataFrame, opts: LoadOptions) -> tuple[DataFrame, tuple[int, int], tuple[str | None, str | None]]:
@@ -387,15 +409,33 @@ class Warehouse:
         ext, received, between = self._receive(d, extract, blacklist, opts)
         if announced is not None:
             self._check_complete(d, announced, received)
-        self._open[d] = replace(self._open[d], received=received)
-        found = self._path("hits", self._open[d].folder)
+        self._open[d] = replace(self._open[d], received=received, times=between)
         latest = self._latest_hits(d, ext, blacklist, opts)
+        self._load_arrived(d, lambda: latest.write.parquet(self._path("hits", self._open[d].folder)))
+        return self.appended(d)
+
+    def _load_arrived(self, day: dt.date, *more: Callable[[], None]) -> None:
+        """Merges the stored extract of a day into every table and reports its hits; ``more`` steps run beside the merges."""
+        load = self._open[day]
+        ext = self.spark.read.schema(OPERATIONS).parquet(self._path("extracts", load.source))
         with folders_side_by_side(self.spark):
-            self._parallel([lambda: latest.write.parquet(found), *[lambda e=e: self.write_entity(e, d, ext, opts) for e in ENTITIES]])
-        self.load_report(d, ext, blacklist, opts, between, self.spark.read.schema(latest.schema).parquet(found))
+            self._parallel([*more, *[lambda e=e: self.write_entity(e, day, ext, load.opts) for e in ENTITIES]])
+        hits = self.spark.read.schema(HIT_SCHEMA).parquet(self._path("hits", load.source))
+        self.load_report(day, ext, None, load.opts, load.times, hits)
         state = self.state()
-        self._change(self._with_base(replace(state, loads=(*state.loads, self._open.pop(d)))))
-        return self.appended(d)
+        self._change(self._with_base(replace(state, loads=(*state.loads, self._open.pop(day)))))
+
+    def _load_again(self, load: Load, blacklist: DataFrame) -> None:
+        """Loads a day again from what an earlier load stored of it.
+
+        Its hits follow from its own operations, unless blocked passports count as well.
+        """
+        if load.opts.use_blacklist:
+            self.daily_load(load.day, self.spark.read.schema(OPERATIONS).parquet(self._path("extracts", load.source)), blacklist, load.opts)
+            return
+        self._open.pop(load.day, None)
+        self._open[load.day] = replace(self._opened(load.day, load.opts), received=load.received, arrived=load.source, times=load.times)
+        self._load_arrived(load.day)
 
     def load_all(
         self, extract: DataFrame, blacklist: DataFrame, days: Sequence[dt.date], opts: LoadOptions = LoadOptions(),
@@ -451,14 +491,14 @@ class Warehouse:
         now = self.state()
         again = Warehouse(self.spark, self.root, self.compact_after)
         again._state, again._draft = now.before(day), True
-        listings = [self._path("blacklist", x.folder) for x in now.loads if x.day != day]
+        listings = [self._path("blacklist", x.source) for x in now.loads if x.day != day]
         known = blacklist.where(F.col("batch_date") == F.lit(day)).select(LISTINGS.names)
         if listings:
             known = known.unionByName(self.spark.read.schema(LISTINGS).parquet(*listings))
         again.daily_load(day, extract, known, opts, announced)
         for x in now.loads:
             if x.day > day:
-                again.daily_load(x.day, self.spark.read.schema(OPERATIONS).parquet(self._path("extracts", x.folder)), known, x.opts)
+                again._load_again(x, known)
         self._made |= again._made
         self._change(again.state())
 
@@ -473,9 +513,13 @@ class Warehouse:
         if len(state.loads) < count:
             return
         state = replace(state, oldest=state.days[-count])
-        needed = {x.folder for d in state.days[-count:] for part in [state.layers(d)] for x in [part[0], *part[1]] if x}
-        self._change(replace(state, bases=tuple(b for b in state.bases if b.folder in needed)))
-        spare = {p for p in self._made if p.rsplit("/", 1)[-1].removeprefix("load=") not in needed}
+        kept = [x for x in state.loads if x.day >= state.oldest]
+        needed = {self._path("extracts", x.source) for x in kept}
+        for e in ENTITIES:
+            layers = [state.layers(x.day, e) for x in kept]
+            needed |= {self._path(e.name, f"load={f}") for whole, loads in layers for f in (*whole, *[x.folder for x in loads])}
+        self._change(replace(state, bases=tuple(b for b in state.bases if any(self._path(e.name, f"load={b.folder}") in needed for e in ENTITIES))))
+        spare = self._made - needed
         for path in spare & self._retired:
             remove_folder(self.spark, path)
             self._made.remove(path)

@@ -79,6 +79,12 @@ def test_a_day_writes_rows_of_its_own_keys_only(spark, loaded):
     assert rows_of(spark.read.parquet(f"{loaded.root}/clients/load={load.folder}").select("client_id")) == [("K1",)]
 
 
+def test_whole_tables_are_read_without_merging_loads(loaded):
+    for e in ENTITIES:
+        plan = loaded.table(e, day(5))._jdf.queryExecution().executedPlan().toString()
+        assert ("Aggregate" in plan) == (e.name == "transactions"), e.name
+
+
 def test_stored_rows_are_not_shuffled_by_a_merge(spark, loaded, operations):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -136,6 +142,21 @@ def test_a_redelivered_day_leaves_what_it_would_have_left_at_first(spark, operat
     assert sorted((c[0], c[2]) for c in changes) == [("added", "K1"), ("added", "K4"), ("added", "K4")]
 
 
+def test_a_reload_stores_only_the_new_extract(spark, operations, listings, loaded, scratch):
+    """Also after older days were removed: what later days sent is kept as long as a reload may need it."""
+    wh = Warehouse(spark, scratch, compact_after=2)
+    wh.seed({})
+    wh.load_all(operations.where("trans_id <> '5-K3'"), listings, [day(d) for d in SEEN], keep=3)
+    wh.keep_days(3)
+    before = set(os.listdir(f"{scratch}/extracts"))
+    wh.reload(day(5), operations, listings)
+    assert [n[:10] for n in set(os.listdir(f"{scratch}/extracts")) - before] == ["2020-05-05"]
+    for e in ENTITIES:
+        assert rows_of(wh.table(e)) == rows_of(loaded.table(e)), e.name
+    assert rows_of(wh.report_rows()) == rows_of(loaded.report_rows())
+    assert rows_of(wh.blacklist()) == rows_of(loaded.blacklist())
+
+
 def test_only_the_latest_days_stay_readable(spark, operations, listings, loaded, scratch):
     wh = Warehouse(spark, scratch, compact_after=2)
     wh.seed({})
