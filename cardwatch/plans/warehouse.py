@@ -58,6 +58,8 @@ from cardwatch.sources.tables import folders_side_by_side, read_in_small_pieces
 _DAY = T.StructField("batch_date", T.DateType())
 OPERATIONS = T.StructType([*TRANSACTION_EXTRACT_SCHEMA.fields, _DAY])
 LISTINGS = T.StructType([*BLACKLIST_EXTRACT_SCHEMA.fields, _DAY])
+#: In these columns of a day's operations few values repeat, so dictionaries of them cost time and save little room.
+_PLAIN = {f"parquet.enable.dictionary#{c}": "false" for c in ("trans_id", "date", "card", "account", "client", "passport", "phone", "amount")}
 REFUSALS = "batch_date date, file_kind string, expected long, received long, reason string"
 
 #: Rows that the sender announced for a day's operations and listings; None where it announced none.
@@ -369,7 +371,7 @@ class Warehouse:
         counted = rows.observe(seen, F.count(F.lit(1)).alias("n"), *ends)
         listings: list[int] = []
         with read_in_small_pieces(self.spark):
-            self._parallel([lambda: counted.write.parquet(path), lambda: listings.append(self.load_blacklist(day, blacklist, opts))])
+            self._parallel([lambda: counted.write.options(**_PLAIN).parquet(path), lambda: listings.append(self.load_blacklist(day, blacklist, opts))])
         return self.spark.read.schema(OPERATIONS).parquet(path), (seen.get["n"], listings[0]), (seen.get["first"], seen.get["last"])
 
     def _check_complete(self, day: dt.date, announced: Announced, received: tuple[int, int]) -> None:

@@ -10,6 +10,7 @@ import os
 import re
 import threading
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,3 +196,13 @@ def test_a_dead_loaders_claim_is_taken_over_and_its_late_change_refused(spark, o
         slow.mark_done(day(1))
     assert claim_next(spark, scratch, version, patience=2) is None
     assert Warehouse(spark, scratch).done() == [day(1)]
+
+
+def test_stored_extracts_have_dictionaries_only_where_values_repeat(spark, listings, scratch):
+    wh = Warehouse(spark, scratch)
+    wh._receive(day(1), extract(spark, [dict(date=ts(1, 10))] * 800), listings, LoadOptions())
+    folder = next(f"{scratch}/extracts/{n}" for n in os.listdir(f"{scratch}/extracts"))
+    files = [pq.ParquetFile(f"{folder}/{n}").metadata for n in os.listdir(folder) if n.endswith(".parquet")]
+    columns = [f.row_group(g).column(c) for f in files for g in range(f.num_row_groups) for c in range(f.num_columns)]
+    coded = {c.path_in_schema for c in columns if any("DICTIONARY" in e for e in c.encodings)}
+    assert "city" in coded and not coded & {"trans_id", "date", "card", "account", "client", "passport", "phone", "amount"}
