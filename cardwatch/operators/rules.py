@@ -84,7 +84,12 @@ def _bucketed(rows: DataFrame, limit_micros: int, bucket_micros: int | None) ->
 
 
 def _account_order() -> Window:
-    return Window.partitionBy("batch_date", "account", "_part").orderBy(
+    """An account's operations in a time bucket, in order.
+
+    Rows are sorted by a hash first: a day's rows share their date, and account
+    numbers their first digits, so comparing these tells few rows apart.
+    """
+    return Window.partitionBy(F.xxhash64("account", "_part"), "batch_date", "account", "_part").orderBy(
         "date", "trans_id", F.col("amount").desc(), "city", "client", "oper_result"
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cardwatch.operators import rules
@@ -112,3 +114,11 @@ def test_hop_result_does_not_depend_on_buckets(spark, bucket):
 def test_probe_result_does_not_depend_on_buckets(spark, bucket):
     ext = read_extract(spark, tables("odd"))
     assert rows_of(rules.probe_runs(ext, bucket_minutes=bucket)) == rows_of(rules.probe_runs(ext))
+
+
+@pytest.mark.parametrize("rule", [rules.city_hop, rules.amount_probing])
+def test_account_rules_sort_by_a_hash_first(spark, rule):
+    """Dates and account numbers share their first characters, which makes comparing rows by them slow."""
+    plan = rule(extract(spark, [dict(date=ts(1, 10))]))._jdf.queryExecution().optimizedPlan().toString()
+    window = next(line for line in plan.splitlines() if "Window [" in line)
+    assert re.search(r"\], \[_w\d+#\d+L?, batch_date", window), window
